@@ -10,7 +10,8 @@ Two strategies exist:
 * ``range`` - skew-safe numbering of every row. Rows are range-partitioned
   on (group, order), so a group holding a large share of all rows spans many
   tasks. Each task numbers its slice locally; a small table of per-slice
-  counts gives each slice its offset within the group.
+  counts gives each slice its offset within the group. The sliced rows are
+  checkpointed once, so this costs one extra write of the input.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.session import ensure_checkpoint_dir
+
 ColumnLike = Column | str
 
 
@@ -89,11 +92,16 @@ def _range_row_number(
     # Sorting by the group first keeps each group's rows contiguous inside a
     # task, so positions within a (task, group) slice are consecutive.
     sort_keys = [F.col(g).asc_nulls_first() for g in group_names] + order_cols
+    # Slice positions depend on the physical layout, so the sliced rows are
+    # written once to the shared checkpoint folder and both the per-slice
+    # counts and the numbering read that single copy.
+    ensure_checkpoint_dir(spark)
     slices = (
         keyed.repartitionByRange(n, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     slice_keys = ["_slice", *group_names]
     counts = slices.groupBy(*slice_keys).agg(
