@@ -58,12 +58,19 @@ def rank_daily_pages(
     """Pages ranked per day by UV for the chosen cities, with the day's total.
 
     ``keep="top"`` keeps ranks 1..n; ``keep="from"`` keeps ranks n and beyond,
-    which drops the best n-1 pages of each day. Ranks order UV descending,
-    ties by page. ``total_uv`` sums UV over the kept rows of the day. Rows are
-    delivered by total descending, then date, then rank.
+    which drops the best n-1 pages of each day. See :func:`rank_daily_uv`.
     """
     chosen = filter_allow_list(visits, "city", cities)
-    uv = unique_visitors(chosen, ["date", "page"])
+    return rank_daily_uv(unique_visitors(chosen, ["date", "page"]), n, keep)
+
+
+def rank_daily_uv(uv: DataFrame, n: int = 3, keep: str = "top") -> DataFrame:
+    """Rank (date, page, uv) rows within each date and cut the ranking.
+
+    Ranks order UV descending, ties by page. ``total_uv`` sums UV over the
+    kept rows of the day. Rows are delivered by total descending, then
+    date, then rank.
+    """
     ranked = row_number_by_group(uv, "date", [F.desc("uv"), F.asc("page")])
     if keep == "top":
         cut = ranked.where(F.col("rank") <= n)
