@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs. All of them compile to JVM code."""
 
 from tallyflow.functions.fields import (
+    compact_date,
     day_first_date,
     day_hour_from_name,
     decimal_long,
@@ -21,6 +22,7 @@ from tallyflow.functions.text import (
 )
 
 __all__ = [
+    "compact_date",
     "day_first_date",
     "day_hour_from_name",
     "decimal_long",

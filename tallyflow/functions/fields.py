@@ -22,6 +22,19 @@ def tab_fields(value: Column | str, sep: str = "\t") -> Column:
     return F.split(F.rtrim(v, F.lit(sep)), _regex_literal(sep), -1)
 
 
+def field_count(value: Column | str, sep: str = "\t") -> Column:
+    """Number of fields once trailing empty fields are dropped (an empty line
+    counts as one field). Counts separators, so no array is built."""
+    trimmed = F.rtrim(_col(value), F.lit(sep))
+    return F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit(""))) + 1
+
+
+def nth_field(value: Column | str, index: int, sep: str = "\t") -> Column:
+    """The 0-based ``index``-th field split on the literal ``sep``, or the
+    empty string past the last field."""
+    return F.split_part(_col(value), F.lit(sep), F.lit(index + 1))
+
+
 def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in sep)
 
@@ -61,7 +74,7 @@ def day_first_date(text: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """The last segment of a slash-separated path."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def folder_segment(path: Column | str, index: int) -> Column:
@@ -78,10 +91,15 @@ def day_hour_from_name(name: Column | str) -> tuple[Column, Column, Column]:
     n = _col(name)
     day = F.substring(n, 1, 8)
     hour = F.substring(n, 9, 2)
-    iso_day = F.concat_ws("-", F.substring(n, 1, 4), F.substring(n, 5, 2), F.substring(n, 7, 2))
-    real_day = F.when(day.rlike(r"^[0-9]{8}$"), iso_day.try_cast("date")).isNotNull()
     real_hour = hour.rlike(r"^([01][0-9]|2[0-3])$")
-    return day, hour, real_day & real_hour
+    return day, hour, compact_date(day).isNotNull() & real_hour
+
+
+def compact_date(text: Column | str) -> Column:
+    """A date only when the text is exactly a real calendar date yyyyMMdd."""
+    t = _col(text)
+    iso = F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2))
+    return F.when(t.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
 
 
 def previous_day(as_of: dt.date | str) -> str:

@@ -38,8 +38,11 @@ class LoadReport:
 
 def named_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``date``, ``hour`` and ``accepted`` taken from the file name."""
-    day, hour, accepted = day_hour_from_name(file_name("path"))
-    return lines.select("path", "value", day.alias("date"), hour.alias("hour"), accepted.alias("accepted"))
+    with_name = lines.select("path", "value", file_name("path").alias("_name"))
+    day, hour, accepted = day_hour_from_name("_name")
+    return with_name.select(
+        "path", "value", day.alias("date"), hour.alias("hour"), accepted.alias("accepted")
+    )
 
 
 def create_log_table(spark: SparkSession, table: str, location: str | None = None) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.fields import (
+    compact_date,
     day_hour_from_name,
     file_name,
     folder_segment,
@@ -25,7 +26,12 @@ from tallyflow.operators.filters import filter_allow_list
 from tallyflow.operators.ranking import row_number_by_group, top_n_per_group
 from tallyflow.session import new_run_dir
 from tallyflow.sources.tables import read_table
-from tallyflow.sources.visits import parse_visit_lines, quarantined_lines, with_fields
+from tallyflow.sources.visits import (
+    parse_visit_lines,
+    quarantined_lines,
+    visit_field,
+    with_fields,
+)
 
 DEFAULT_CITIES = ("larkmoor",)
 RANKED_COLUMNS = ("date", "page", "uv", "rank", "total_uv")
@@ -215,7 +221,7 @@ def late_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = read_visits(spark, data_dir, keep=("path", "date"))
     folder = folder_segment("path", 2)
     dated = visits.select(
-        F.to_date(folder, "yyyyMMdd").alias("file_day"), strict_iso_date("date").alias("day")
+        compact_date(folder).alias("file_day"), strict_iso_date("date").alias("day")
     ).where(F.col("day").isNotNull() & F.col("file_day").isNotNull())
     lagged = dated.select("file_day", F.date_diff("file_day", "day").cast("int").alias("lag_days"))
     return lagged.where(F.col("lag_days") >= 1).groupBy("file_day", "lag_days").agg(
@@ -225,10 +231,12 @@ def late_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day folder, the number of lines and of lines with each defect."""
-    lines = with_fields(read_table(spark, data_dir, "visit_lines"))
-    _, _, good_name = day_hour_from_name(file_name("path"))
+    lines = with_fields(read_table(spark, data_dir, "visit_lines")).withColumn(
+        "_name", file_name("path")
+    )
+    _, _, good_name = day_hour_from_name("_name")
     n = F.col("n_fields")
-    bad_date = (n >= 4) & strict_iso_date(F.get(F.col("fields"), 1)).isNull()
+    bad_date = (n >= 4) & strict_iso_date(visit_field("date")).isNull()
     return lines.groupBy(folder_segment("path", 2).alias("day")).agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(n < 4).alias("short_lines"),

@@ -12,16 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyflow.functions.fields import field, tab_fields
+from tallyflow.functions.fields import field_count, nth_field
 
 VISIT_FIELDS = ("ip", "date", "page", "city")
 
 
 def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``fields`` (the split line) and ``n_fields`` to each line."""
-    return lines.withColumn("fields", tab_fields(value)).withColumn(
-        "n_fields", F.size("fields")
-    )
+    """Add ``n_fields``, the number of TAB-separated fields of each line.
+
+    Fields are then read with :func:`visit_field`; both scan the text with
+    a literal separator, so repeating them (as the optimizer may when it
+    moves filters) stays cheap."""
+    return lines.withColumn("n_fields", field_count(value))
+
+
+def visit_field(name: str, value: str = "value"):
+    """The named visit field (ip, date, page or city) of a raw line."""
+    return nth_field(value, VISIT_FIELDS.index(name))
 
 
 def parse_visit_lines(
@@ -49,7 +56,7 @@ def parse_visit_lines(
     columns = []
     for name in keep:
         if name in VISIT_FIELDS:
-            columns.append(field("fields", VISIT_FIELDS.index(name)).alias(name))
+            columns.append(visit_field(name, value).alias(name))
         else:
             columns.append(F.col(name))
     return parsed.select(*columns)

@@ -94,7 +94,12 @@ def ingest_log_stream(
     folder partitioned by date and hour, each input file exactly once, and
     return the folder's rows. The file sink records committed batches in
     its own log, so a restart never writes a batch twice."""
-    accepted = named_lines(source).where("accepted").select("value", "date", "hour")
+    # Clustering by (date, hour) gives each partition folder one new file per
+    # micro-batch instead of one per task.
+    accepted = (
+        named_lines(source).where("accepted").select("value", "date", "hour")
+        .repartition("date", "hour")
+    )
     query = (
         accepted.writeStream.format("parquet")
         .partitionBy("date", "hour")
