@@ -86,8 +86,11 @@ def distinct_estimate(column: ColumnLike, lg_k: int = DEFAULT_LG_K) -> Column:
 
     Sketches are built per task and unioned after the shuffle, so memory per
     group is bounded by the sketch size however many values the group holds.
+    The sketch skips empty strings, so every value is prefixed with one fixed
+    character first: the empty string then counts like any other value.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(_col(column), lg_k))
+    marked = F.concat(F.lit("#"), _col(column).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k))
 
 
 def approx_percentiles(

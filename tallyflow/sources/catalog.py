@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.sources.delimited import read_delimited
+from tallyflow.sources.delimited import delimited_options, read_delimited
 
 # Marker for null in delimited text tables, distinct from the empty string.
 TEXT_NULL = "\\N"
@@ -44,15 +44,16 @@ def create_delimited_table(
 ) -> None:
     """Drop ``name`` if present and declare it as typed delimited text.
 
-    Fields are split on ``sep`` without quoting; ``null_marker`` stands for
-    null while an empty field stays an empty string.
+    Fields are split on ``sep``; ``null_marker`` stands for null, an empty
+    string is written quoted (``""``) and reads back empty, and blanks
+    around values are kept.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({columns_ddl}) USING csv "
-        f"OPTIONS (sep '{_sql_text(sep)}', nullValue '{_sql_text(null_marker)}', "
-        f"quote '', escape '', header 'false', emptyValue '') LOCATION '{location}'"
+    options = ", ".join(
+        f"{key} '{_sql_text(value)}'"
+        for key, value in delimited_options(sep, null_marker, quoted=True).items()
     )
+    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING csv OPTIONS ({options}) LOCATION '{location}'")
 
 
 def _sql_text(value: str) -> str:
@@ -68,16 +69,10 @@ def load_overwrite(
     the same file twice leaves a single copy of each row.
     """
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.table(table).schema)
-    rows = read_delimited(spark, path, ddl, sep=sep, null_value=null_marker)
+    rows = read_delimited(spark, path, ddl, sep=sep, null_value=null_marker, quoted=True)
     rows.write.insertInto(table, overwrite=True)
 
 
-def delimited_lines(df: DataFrame, sep: str = ",", null_marker: str = TEXT_NULL) -> DataFrame:
-    """Each row as one line of ``sep``-separated text, nulls as ``null_marker``."""
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit(null_marker)) for c in df.columns]
-    return df.select(F.concat_ws(sep, *fields).alias("value"))
-
-
 def bracketed_lines(df: DataFrame) -> DataFrame:
     """Each row as ``[a,b,...]`` text with nulls printed as ``null``."""
     template = "[" + ",".join(["%s"] * len(df.columns)) + "]"

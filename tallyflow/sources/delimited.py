@@ -17,23 +17,45 @@ DEPARTMENT_TEXT_SCHEMA = "deptno INT, dname STRING, loc STRING"
 PEOPLE_SCHEMA = "id BIGINT, name STRING, address STRING, age INT"
 
 
+def delimited_options(sep: str, null_value: str | None, quoted: bool) -> dict[str, str]:
+    """Reader and writer options for header-less delimited text.
+
+    Unquoted text takes every character between separators as data. Quoted
+    text lets a field hold the separator and tells the empty string (``""``)
+    apart from a missing value. Blanks around values are always kept.
+    """
+    options = {
+        "sep": sep,
+        "header": "false",
+        "quote": '"' if quoted else "",
+        "escape": '"' if quoted else "",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "PERMISSIVE",
+    }
+    if null_value is not None:
+        options["nullValue"] = null_value
+    return options
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
     schema: str,
     sep: str = ",",
     null_value: str | None = None,
+    quoted: bool = False,
 ) -> DataFrame:
     """Read header-less delimited text with a declared schema.
+    ``null_value`` names the text that stands for a null."""
+    return spark.read.schema(schema).options(**delimited_options(sep, null_value, quoted)).csv(path)
 
-    No quoting or escaping is applied, so every character between separators
-    is data. ``null_value`` names the text that stands for a null.
-    """
-    reader = spark.read.schema(schema).option("sep", sep).option("quote", "")
-    reader = reader.option("escape", "").option("header", "false").option("mode", "PERMISSIVE")
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader.csv(path)
+
+def write_delimited(
+    df: DataFrame, path: str, sep: str = ",", null_value: str | None = None, quoted: bool = True
+) -> None:
+    """Write header-less delimited text into a new folder, one file per task."""
+    df.write.mode("errorifexists").options(**delimited_options(sep, null_value, quoted)).csv(path)
 
 
 def type_employees(raw: DataFrame) -> DataFrame:

@@ -16,10 +16,11 @@ CSV_NULL = "\\N"
 
 
 def _csv_options(header: bool) -> dict[str, str]:
+    # Null is written as a marker and the empty string as a quoted "", so
+    # the two read back apart; blanks around values are kept both ways.
     return {
         "header": str(header).lower(),
         "nullValue": CSV_NULL,
-        "emptyValue": '""',
         "quote": '"',
         "escape": '"',
         "multiLine": "true",
