@@ -107,3 +107,16 @@ def previous_day(as_of: dt.date | str) -> str:
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     return (as_of - dt.timedelta(days=1)).strftime("%Y%m%d")
+
+
+def composite_key(*cols: Column | str, sep: str = "_") -> Column:
+    """Fields joined into one text key with ``sep`` (nulls are skipped).
+
+    Only safe when no field can contain ``sep``; jobs group by the columns
+    themselves (or a struct of them) instead."""
+    return F.concat_ws(sep, *[_col(c) for c in cols])
+
+
+def key_part(key: Column | str, index: int, sep: str = "_") -> Column:
+    """The 0-based ``index``-th part of a key built by :func:`composite_key`."""
+    return F.split_part(_col(key), F.lit(sep), F.lit(index + 1))

@@ -23,6 +23,7 @@ from tallyflow.functions.fields import (
 )
 from tallyflow.operators.aggregates import distinct_estimate
 from tallyflow.operators.filters import filter_allow_list
+from tallyflow.operators.grouping import group_total_with_items
 from tallyflow.operators.ranking import row_number_by_group, top_n_per_group
 from tallyflow.session import new_run_dir
 from tallyflow.sources.tables import read_table
@@ -108,6 +109,17 @@ def daily_top_pages(
     return rank_daily_pages(visits, cities, n, keep="top")
 
 
+def daily_top_page_lists(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = DEFAULT_CITIES, n: int = 3
+) -> DataFrame:
+    """The daily top pages packed per day: ``total_uv`` and the kept pages as
+    a list of (page, uv) in rank order, days by total descending then date.
+    Each list holds at most ``n`` entries."""
+    ranked = rank_daily_pages(read_visits(spark, data_dir), cities, n, keep="top")
+    packed = group_total_with_items(ranked, "date", "uv", ["page", "uv"], "rank", "total_uv", "pages")
+    return packed.orderBy(F.desc("total_uv"), F.asc("date"))
+
+
 def daily_pages_from_third_rank(
     spark: SparkSession, data_dir: str, cities: Sequence[str] = DEFAULT_CITIES, n: int = 3
 ) -> DataFrame:

@@ -133,3 +133,10 @@ SELECT count(*) AS total_lines,
        count(DISTINCT value) AS distinct_values
 FROM visit_lines
 """
+
+DAILY_TOP_PAGE_LISTS_SQL = f"""
+WITH top AS ({DAILY_TOP_PAGES_SQL})
+SELECT date, CAST(sum(uv) AS BIGINT) AS total_uv,
+       list({{'page': page, 'uv': uv}} ORDER BY rank) AS pages
+FROM top GROUP BY date ORDER BY total_uv DESC, date
+"""

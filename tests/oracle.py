@@ -25,6 +25,8 @@ def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
 def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, bytearray):

@@ -150,3 +150,36 @@ def test_intersect_and_union(spark):
     b = spark.createDataFrame([("x",), ("Basics",), (None,)], "s string")
     assert sorted(map(tuple, intersect_distinct(a, b).collect()), key=repr) == sorted([(None,), ("x",)], key=repr)
     assert union_all([a, a]).count() == 8
+
+
+def test_page_lists_round_trip(spark, visit_lines):
+    from tallyflow.operators.grouping import group_total_with_items, ungroup
+
+    ranked = rank_daily_pages(parse_visit_lines(visit_lines), ["beijing"], 3)
+    packed = group_total_with_items(ranked, "date", "uv", ["page", "uv"], "rank", "total_uv", "pages")
+    got = {r.date: (r.total_uv, [(p.page, p.uv) for p in r.pages]) for r in packed.collect()}
+    assert got["2016-09-30"] == (7, [("dianqi", 3), ("shouji", 2), ("tushu", 2)])
+    flat = ungroup(packed, ["date"], "pages")
+    assert sorted(map(tuple, flat.collect())) == sorted((r.date, r.page, r.uv) for r in ranked.collect())
+
+
+def test_record_schema_and_apply_schema(spark):
+    import dataclasses
+
+    from tallyflow.functions.fields import composite_key, key_part
+    from tallyflow.sources.records import apply_schema, record_schema, records_frame
+
+    @dataclasses.dataclass
+    class Person:
+        id: int
+        name: str | None
+        age: int | None
+
+    df = records_frame(spark, [Person(1, "tom", 22), Person(2, None, None)], Person)
+    assert record_schema(Person).simpleString() == "struct<id:bigint,name:string,age:bigint>"
+    assert [tuple(r) for r in df.collect()] == [(1, "tom", 22), (2, None, None)]
+    raw = spark.createDataFrame([("1", "x", "22"), ("2", "y", "n/a")], "a string, b string, c string")
+    typed = apply_schema(raw, "id INT, name STRING, age INT", strict=False)
+    assert [tuple(r) for r in typed.collect()] == [(1, "x", 22), (2, "y", None)]
+    keys = raw.select(composite_key("a", "b").alias("k")).select("k", key_part("k", 1).alias("p"))
+    assert [tuple(r) for r in keys.collect()] == [("1_x", "x"), ("2_y", "y")]

@@ -9,6 +9,7 @@ CASES = [
     (visitors.daily_top_pages, visitors_sql.DAILY_TOP_PAGES_SQL, True),
     (visitors.daily_pages_from_third_rank, visitors_sql.DAILY_PAGES_FROM_THIRD_RANK_SQL, True),
     (visitors.daily_top_pages_preview, visitors_sql.DAILY_TOP_PAGES_PREVIEW_SQL, True),
+    (visitors.daily_top_page_lists, visitors_sql.DAILY_TOP_PAGE_LISTS_SQL, True),
     (visitors.city_daily_top_pages, visitors_sql.CITY_DAILY_TOP_PAGES_SQL, False),
     (visitors.daily_page_unique_visitors, visitors_sql.DAILY_PAGE_UNIQUE_VISITORS_SQL, False),
     (visitors.daily_unique_visitors, visitors_sql.DAILY_UNIQUE_VISITORS_SQL, False),
