@@ -103,15 +103,21 @@ def hourly_log_ingest(
     as_of: str | dt.date = DEFAULT_AS_OF,
     database: str | None = None,
     runs: int = 1,
+    reports: list[LoadReport] | None = None,
 ) -> DataFrame:
     """Load the day before ``as_of`` into the partitioned table ``logs`` of
-    ``database`` (a fresh one by default) and return that day's rows."""
+    ``database`` (a fresh one by default) and return that day's rows.
+
+    Each load's report (rejected files, partitions after the load) is
+    appended to ``reports`` when a list is given."""
     day = previous_day(as_of)
     db = database or run_database(spark, "hourly_logs")
     with current_database(spark, db):
         create_log_table(spark, "logs")
         for _ in range(runs):
-            load_hourly_files(spark, f"{db}.logs", day_folder_lines(spark, data_dir, day), day)
+            report = load_hourly_files(spark, f"{db}.logs", day_folder_lines(spark, data_dir, day), day)
+            if reports is not None:
+                reports.append(report)
     return spark.table(f"{db}.logs").where(F.col("date") == day).select("value", "date", "hour")
 
 
