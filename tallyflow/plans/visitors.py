@@ -78,11 +78,14 @@ def rank_daily_uv(uv: DataFrame, n: int = 3, keep: str = "top") -> DataFrame:
     kept rows of the day. Rows are delivered by total descending, then
     date, then rank.
     """
-    ranked = row_number_by_group(uv, "date", [F.desc("uv"), F.asc("page")])
+    order = [F.desc("uv"), F.asc("page")]
     if keep == "top":
-        cut = ranked.where(F.col("rank") <= n)
+        # A rank <= n cut lets each task keep its own top n before the shuffle.
+        cut = row_number_by_group(uv, "date", order).where(F.col("rank") <= n)
     elif keep == "from":
-        cut = ranked.where(F.col("rank") >= n)
+        # Every page of a day is numbered: range numbering spreads a day with
+        # very many pages over several tasks.
+        cut = row_number_by_group(uv, "date", order, strategy="range").where(F.col("rank") >= n)
     else:
         raise ValueError("keep must be 'top' or 'from'")
     with_total = cut.withColumn("total_uv", F.sum("uv").over(Window.partitionBy("date")))
@@ -265,7 +268,8 @@ def page_rank_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("date").isNotNull()
     )
     ranked = row_number_by_group(
-        unique_visitors(dated, ["date", "page"]), "date", [F.desc("uv"), F.asc("page")]
+        unique_visitors(dated, ["date", "page"]), "date", [F.desc("uv"), F.asc("page")],
+        strategy="range",
     )
     by_page = Window.partitionBy("page").orderBy("date")
     previous_date = F.lag("date").over(by_page)
