@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.fields import (
     compact_date,
     day_hour_from_name,
+    field_count,
     file_name,
     folder_segment,
     strict_iso_date,
@@ -24,6 +25,7 @@ from tallyflow.functions.fields import (
 from tallyflow.operators.aggregates import distinct_estimate
 from tallyflow.operators.filters import filter_allow_list
 from tallyflow.operators.grouping import group_total_with_items
+from tallyflow.operators.projection import with_columns_once
 from tallyflow.operators.ranking import row_number_by_group, top_n_per_group
 from tallyflow.session import new_run_dir
 from tallyflow.sources.tables import read_table
@@ -222,8 +224,8 @@ def top_visitors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def visitor_first_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last valid day and number of active days per address."""
     visits = read_visits(spark, data_dir, keep=("ip", "date"))
-    dated = visits.select("ip", strict_iso_date("date").alias("day")).where(F.col("day").isNotNull())
-    return dated.groupBy("ip").agg(
+    dated = with_columns_once(visits, {"day": strict_iso_date("date")}, keep=("ip",))
+    return dated.where(F.col("day").isNotNull()).groupBy("ip").agg(
         F.min("day").alias("first_date"),
         F.max("day").alias("last_date"),
         F.count_distinct("day").alias("active_days"),
@@ -234,9 +236,9 @@ def late_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines filed under a later day's folder than the day they record,
     counted per folder day and delay in days (delay >= 1)."""
     visits = read_visits(spark, data_dir, keep=("path", "date"))
-    folder = folder_segment("path", 2)
-    dated = visits.select(
-        compact_date(folder).alias("file_day"), strict_iso_date("date").alias("day")
+    folders = with_columns_once(visits, {"folder": folder_segment("path", 2)}, keep=("date",))
+    dated = with_columns_once(
+        folders, {"file_day": compact_date("folder"), "day": strict_iso_date("date")}, keep=()
     ).where(F.col("day").isNotNull() & F.col("file_day").isNotNull())
     lagged = dated.select("file_day", F.date_diff("file_day", "day").cast("int").alias("lag_days"))
     return lagged.where(F.col("lag_days") >= 1).groupBy("file_day", "lag_days").agg(
@@ -246,13 +248,21 @@ def late_visit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day folder, the number of lines and of lines with each defect."""
-    lines = with_fields(read_table(spark, data_dir, "visit_lines")).withColumn(
-        "_name", file_name("path")
+    raw = read_table(spark, data_dir, "visit_lines")
+    parts = with_columns_once(
+        raw,
+        {
+            "day": folder_segment("path", 2),
+            "name": file_name("path"),
+            "n_fields": field_count("value"),
+            "date_field": visit_field("date"),
+        },
+        keep=(),
     )
-    _, _, good_name = day_hour_from_name("_name")
+    _, _, good_name = day_hour_from_name("name")
     n = F.col("n_fields")
-    bad_date = (n >= 4) & strict_iso_date(visit_field("date")).isNull()
-    return lines.groupBy(folder_segment("path", 2).alias("day")).agg(
+    bad_date = (n >= 4) & strict_iso_date("date_field").isNull()
+    return parts.groupBy("day").agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(n < 4).alias("short_lines"),
         F.count_if(n > 4).alias("long_lines"),
@@ -264,9 +274,9 @@ def visit_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_rank_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily page ranking by UV with the page's rank on the previous day."""
     visits = read_visits(spark, data_dir, keep=("ip", "date", "page"))
-    dated = visits.select("ip", strict_iso_date("date").alias("date"), "page").where(
-        F.col("date").isNotNull()
-    )
+    dated = with_columns_once(
+        visits, {"day": strict_iso_date("date")}, keep=("ip", "page")
+    ).where(F.col("day").isNotNull()).select("ip", F.col("day").alias("date"), "page")
     ranked = row_number_by_group(
         unique_visitors(dated, ["date", "page"]), "date", [F.desc("uv"), F.asc("page")],
         strategy="range",

@@ -53,12 +53,7 @@ def parse_visit_lines(
             F.count_if(F.col("n_fields") < 4).alias("skipped"),
         )
     parsed = split.where(F.col("n_fields") >= 4)
-    columns = []
-    for name in keep:
-        if name in VISIT_FIELDS:
-            columns.append(visit_field(name, value).alias(name))
-        else:
-            columns.append(F.col(name))
+    columns = [visit_field(n, value).alias(n) if n in VISIT_FIELDS else F.col(n) for n in keep]
     return parsed.select(*columns)
 
 
