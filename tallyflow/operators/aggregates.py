@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -62,6 +62,20 @@ NULL_AS_ZERO_MEAN = MergeableAggregate(
 )
 
 
+def reduce_by_key(df: DataFrame, key: str, value: str, name: str | None = None) -> DataFrame:
+    """Sum of ``value`` per ``key``: an associative reduction that Spark runs
+    inside each task first and merges after the shuffle."""
+    return df.groupBy(key).agg(F.sum(value).alias(name or value))
+
+
+def aggregate_by_key(
+    df: DataFrame, key: str, aggregate: MergeableAggregate, value: str, name: str | None = None
+) -> DataFrame:
+    """A mergeable aggregate of ``value`` per ``key`` (buffer per task, merged
+    across tasks, finished per key)."""
+    return df.groupBy(key).agg(aggregate(value).alias(name or aggregate.name))
+
+
 def register_null_as_zero_mean(spark: SparkSession, sql_name: str = "null_as_zero_mean") -> str:
     """Make the null-as-zero mean callable from SQL text as ``sql_name(x)``.
 

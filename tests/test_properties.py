@@ -41,3 +41,18 @@ def test_null_as_zero_mean_ignores_partitioning(spark, ages, parts):
     for row in grouped.collect():
         members = [a or 0 for a in ages if (a or 0) % 2 == row.k]
         assert abs(row.m - sum(members) / len(members)) < 1e-9
+
+
+def test_reduce_aggregate_and_batch_word_counts_agree(spark, sf0001):
+    from tallyflow.operators.aggregates import MergeableAggregate, aggregate_by_key, reduce_by_key
+    from tallyflow.plans.words import read_lines, tokens
+
+    lines = read_lines(spark, sf0001)
+    pairs = tokens(lines).select("word", F.lit(1).alias("one"))
+    reduced = reduce_by_key(pairs, "word", "one", "count")
+    summed = MergeableAggregate("count", {"n": lambda c: F.sum(c)}, lambda b: b["n"])
+    aggregated = aggregate_by_key(pairs, "word", summed, "one", "count")
+    want = sorted(map(tuple, count_words(lines).collect()))
+    assert sorted(map(tuple, reduced.collect())) == want
+    assert sorted(map(tuple, aggregated.collect())) == want
+    assert sorted(map(tuple, count_words_by_batch(lines).collect())) == want

@@ -62,3 +62,18 @@ def test_log_stream_loads_each_file_once(spark):
     table = ingest_log_stream(spark, stream_table(spark, landing, VISIT_LINE_SCHEMA), out, checkpoint)
     assert sorted(map(tuple, table.collect())) == [
         ("x", "20240301", "07"), ("x", "20240301", "07"), ("z", "20240302", "23")]
+
+
+def test_text_files_stream_into_hourly_partitions(spark):
+    from tallyflow.streaming.jobs import stream_text_files
+
+    landing, out, checkpoint = _folders()
+    day = os.path.join(landing, "20240301")
+    os.makedirs(day)
+    with open(os.path.join(day, "2024030107_a.log"), "w") as f:
+        f.write("1.1.1.1\t2024-03-01\tvideo\tlarkmoor\n\n")
+    with open(os.path.join(day, "notes.txt"), "w") as f:
+        f.write("ignored\n")
+    table = ingest_log_stream(spark, stream_text_files(spark, f"{landing}/*/*"), out, checkpoint)
+    assert sorted(map(tuple, table.collect())) == [
+        ("", "20240301", "07"), ("1.1.1.1\t2024-03-01\tvideo\tlarkmoor", "20240301", "07")]
