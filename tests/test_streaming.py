@@ -77,3 +77,21 @@ def test_text_files_stream_into_hourly_partitions(spark):
     table = ingest_log_stream(spark, stream_text_files(spark, f"{landing}/*/*"), out, checkpoint)
     assert sorted(map(tuple, table.collect())) == [
         ("", "20240301", "07"), ("1.1.1.1\t2024-03-01\tvideo\tlarkmoor", "20240301", "07")]
+
+
+def test_changelog_snapshots_give_the_same_counts(spark):
+    from tallyflow.streaming.changelog import compact_changelog, latest_values
+
+    landing, out, checkpoint = _folders()
+    snapshots = out + "-snapshots"
+    schema = "word STRING, count BIGINT"
+    lines = [("f", 1, "a b a"), ("g", 1, "b c"), ("h", 1, "a")]
+    for i, line in enumerate(lines):
+        spark.createDataFrame([line], TEXT_LINE_SCHEMA).write.mode("append").parquet(landing)
+        run_word_count(spark, stream_table(spark, landing, TEXT_LINE_SCHEMA), out, checkpoint)
+        if i == 1:
+            assert compact_changelog(spark, out, ["word"], ["count"], schema, snapshots) is not None
+    full = latest_values(spark, out, ["word"], ["count"], schema)
+    compacted = latest_values(spark, out, ["word"], ["count"], schema, snapshots)
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, full.collect())) == [
+        ("a", 3), ("b", 2), ("c", 1)]
