@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cell jobs return."""
+"""SQL (DuckDB dialect) stating what the cell jobs return."""
 
 # Row key as UTF-8 text, blanks trimmed, read as a decimal integer.
 DECODED_ID = (

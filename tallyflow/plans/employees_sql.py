@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the employee jobs return."""
+"""SQL (DuckDB dialect) stating what the employee jobs return."""
 
 # Day-first d-M-yyyy or d-M-yy (19yy); impossible dates give null.
 DAY_FIRST_DATE = """CASE WHEN regexp_full_match(hiredate, '[0-9]{1,2}-[0-9]{1,2}-([0-9]{2}|[0-9]{4})')

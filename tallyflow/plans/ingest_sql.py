@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the hourly log loads return."""
+"""SQL (DuckDB dialect) stating what the hourly log loads return."""
 
 # A file name is accepted when it starts with a real yyyyMMdd date followed by
 # an hour 00-23.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the people jobs return."""
+"""SQL (DuckDB dialect) stating what the people jobs return."""
 
 TEENAGE_PEOPLE_COPY_SQL = "SELECT id, name, address, age FROM people WHERE age > 16 AND age < 30"
 

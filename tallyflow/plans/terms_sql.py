@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the term jobs return."""
+"""SQL (DuckDB dialect) stating what the term jobs return."""
 
 from tallyflow.plans.words_sql import TOKENS_SQL
 

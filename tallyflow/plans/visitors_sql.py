@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the visitor jobs return.
+"""SQL (DuckDB dialect) stating what the visitor jobs return.
 
 Each constant reads the raw ``visit_lines`` table registered as a view and is
 used by the tests to check the Spark jobs row for row.

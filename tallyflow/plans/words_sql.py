@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the word jobs return.
+"""SQL (DuckDB dialect) stating what the word jobs return.
 
 Ordering note: DuckDB orders text by UTF-8 bytes (code points). That equals
 UTF-16 code unit order unless a text mixes characters U+E000..U+FFFF with

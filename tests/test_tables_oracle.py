@@ -1,4 +1,4 @@
-"""People, cell, employee, ingest and streaming jobs against reference SQL."""
+"""People, cell, employee, ingest and streaming jobs against SQL statements of their results."""
 
 import pytest
 
@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, folder):
+def test_matches_result_sql(spark, data_root, job, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), data_dir, sql)

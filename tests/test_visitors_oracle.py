@@ -1,4 +1,4 @@
-"""Visitor jobs against reference SQL on the generated tables."""
+"""Visitor jobs against SQL statements of their results on the generated tables."""
 
 import pytest
 
@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, ordered, folder):
+def test_matches_result_sql(spark, data_root, job, sql, ordered, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), data_dir, sql, ordered=ordered)
