@@ -11,6 +11,7 @@ are only read, never moved or deleted.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from tallyflow.sources.catalog import list_partitions
 from tallyflow.sources.files import read_partitioned_text_columns
 from tallyflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 LOG_TABLE_COLUMNS = "value STRING, date STRING, hour STRING"
 DEFAULT_AS_OF = "2024-03-02"
 DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
@@ -75,6 +78,8 @@ def load_hourly_files(spark: SparkSession, table: str, lines: DataFrame, day: st
         )
     spark.catalog.dropTempView(staged)
     rejected = named.where(~F.col("accepted")).select("path").distinct()
+    if log.isEnabledFor(logging.INFO):
+        log.info("loaded day %s into %s; rejected %d files", day, table, rejected.count())
     return LoadReport(table, rejected, list_partitions(spark, table))
 
 

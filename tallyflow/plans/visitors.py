@@ -9,6 +9,7 @@ large share of all lines costs one row per key per task.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -36,6 +37,8 @@ from tallyflow.sources.visits import (
     with_fields,
 )
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CITIES = ("larkmoor",)
 RANKED_COLUMNS = ("date", "page", "uv", "rank", "total_uv")
 
@@ -191,21 +194,20 @@ def visit_log_parse(
 
     Lines with fewer than four fields are written, with their path and value,
     to ``quarantine_dir`` (a new folder in the shared working folder unless
-    given). The quarantine pass also records the counts of all, parsed and
-    quarantined lines in ``observation`` when one is given.
+    given). The quarantine pass also counts all, parsed and quarantined
+    lines; the counts are logged and kept in ``observation`` when one is given.
     """
     lines = read_table(spark, data_dir, "visit_lines")
     target = quarantine_dir or new_run_dir(spark, "visit-quarantine")
-    counted = lines
-    if observation is not None:
-        split = with_fields(lines)
-        counted = split.observe(
-            observation,
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("n_fields") >= 4).alias("parsed"),
-            F.count_if(F.col("n_fields") < 4).alias("quarantined"),
-        ).select(*lines.columns)
+    seen = observation or Observation("visit_log_parse")
+    counted = with_fields(lines).observe(
+        seen,
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("n_fields") >= 4).alias("parsed"),
+        F.count_if(F.col("n_fields") < 4).alias("quarantined"),
+    ).select(*lines.columns)
     quarantined_lines(counted).write.mode("errorifexists").parquet(target)
+    log.info("visit log: %(lines)d lines, %(parsed)d parsed, %(quarantined)d quarantined", seen.get)
     return parse_visit_lines(lines, ("path", "ip", "date", "page", "city"))
 
 

@@ -183,3 +183,17 @@ def test_record_schema_and_apply_schema(spark):
     assert [tuple(r) for r in typed.collect()] == [(1, "x", 22), (2, "y", None)]
     keys = raw.select(composite_key("a", "b").alias("k")).select("k", key_part("k", 1).alias("p"))
     assert [tuple(r) for r in keys.collect()] == [("1_x", "x"), ("2_y", "y")]
+
+
+def test_visit_log_parse_counts_and_quarantine(spark, tmp_path):
+    from tallyflow.plans.visitors import visit_log_parse
+
+    rows = [("logs/20240301/a.log", "1\t2\t3\t4"), ("logs/20240301/a.log", "1\t2\t3"),
+            ("logs/20240301/a.log", ""), ("logs/20240301/a.log", "1\t2\t3\t4\t5")]
+    spark.createDataFrame(rows, "path string, value string").write.parquet(str(tmp_path / "visit_lines.parquet"))
+    seen = Observation("parse")
+    quarantine = str(tmp_path / "quarantine")
+    parsed = visit_log_parse(spark, str(tmp_path), quarantine, seen)
+    assert seen.get == {"lines": 4, "parsed": 2, "quarantined": 2}
+    assert parsed.count() == 2
+    assert sorted(r.value for r in spark.read.parquet(quarantine).collect()) == ["", "1\t2\t3"]
