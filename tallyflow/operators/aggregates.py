@@ -103,8 +103,19 @@ def distinct_estimate(column: ColumnLike, lg_k: int = DEFAULT_LG_K) -> Column:
     The sketch skips empty strings, so every value is prefixed with one fixed
     character first: the empty string then counts like any other value.
     """
+    return F.hll_sketch_estimate(distinct_sketch(column, lg_k))
+
+
+def distinct_sketch(column: ColumnLike, lg_k: int = DEFAULT_LG_K) -> Column:
+    """Aggregate: a mergeable HLL sketch (binary) of the distinct non-null
+    values; union sketches with :func:`sketch_union_estimate`."""
     marked = F.concat(F.lit("#"), _col(column).cast("string"))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k))
+    return F.hll_sketch_agg(marked, lg_k)
+
+
+def sketch_union_estimate(sketch: ColumnLike) -> Column:
+    """Aggregate: the estimated distinct count of the union of sketches."""
+    return F.hll_sketch_estimate(F.hll_union_agg(_col(sketch)))
 
 
 def approx_percentiles(

@@ -23,7 +23,7 @@ from tallyflow.functions.fields import (
     folder_segment,
     strict_iso_date,
 )
-from tallyflow.operators.aggregates import distinct_estimate
+from tallyflow.operators.aggregates import distinct_estimate, distinct_sketch, sketch_union_estimate
 from tallyflow.operators.filters import filter_allow_list
 from tallyflow.operators.grouping import group_total_with_items
 from tallyflow.operators.projection import with_columns_once
@@ -172,6 +172,38 @@ def daily_page_unique_visitors_approx(spark: SparkSession, data_dir: str) -> Dat
     return visits.groupBy("date", "page").agg(distinct_estimate("ip").alias("uv_estimate"))
 
 
+def daily_page_sketches(visits: DataFrame) -> DataFrame:
+    """Per valid day and page, a mergeable sketch of the visitor addresses.
+
+    Stored sketches answer distinct counts over any set of days by union,
+    without reading the log again."""
+    dated = with_columns_once(visits, {"day": strict_iso_date("date")}, keep=("ip", "page"))
+    return dated.where(F.col("day").isNotNull()).groupBy("day", "page").agg(
+        distinct_sketch("ip").alias("sketch")
+    )
+
+
+def weekly_page_visitors_approx(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Estimated distinct visitors per page over the ``days`` days ending on
+    each day, by unioning per-day sketches.
+
+    Each day's sketch is copied to the windows it belongs to (``days`` copies
+    of a fixed-size value), so the cost does not depend on how many lines or
+    visitors a day holds. Windows end on days from the first to the last day
+    present in the log."""
+    sketches = daily_page_sketches(read_visits(spark, data_dir, keep=("ip", "date", "page")))
+    last_day = sketches.select(F.max("day")).scalar()
+    spread = sketches.select(
+        F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("end_date"),
+        "page",
+        "sketch",
+    )
+    kept = spread.where(F.col("end_date") <= last_day)
+    return kept.groupBy("end_date", "page").agg(
+        sketch_union_estimate("sketch").alias("visitors_estimate")
+    )
+
+
 def daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct visitor addresses per day over all pages and cities."""
     visits = read_visits(spark, data_dir, keep=("ip", "date"))

@@ -83,3 +83,23 @@ def test_batch_counts_do_not_depend_on_batching(spark, sf001, batch_rows):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == sorted(map(tuple, count_words(lines).collect()))
+
+
+def test_weekly_visitor_estimates(spark, sf001):
+    from tallyflow.functions.fields import strict_iso_date
+
+    got = {(r.end_date, r.page): r.visitors_estimate
+           for r in visitors.weekly_page_visitors_approx(spark, sf001).collect()}
+    visits = visitors.read_visits(spark, sf001, keep=("ip", "date", "page"))
+    dated = visits.select("ip", "page", strict_iso_date("date").alias("day")).where("day is not null")
+    ends = dated.select(F.col("day").alias("end_date")).distinct()
+    last = dated.agg(F.max("day")).first()[0]
+    spread = dated.select("ip", "page", F.explode(F.sequence("day", F.date_add("day", 6))).alias("end_date"))
+    exact = {(r.end_date, r.page): r.n for r in spread.where(F.col("end_date") <= F.lit(last))
+             .groupBy("end_date", "page").agg(F.count_distinct("ip").alias("n")).collect()}
+    assert got.keys() == exact.keys()
+    for key, n in exact.items():
+        if n < 100:
+            assert got[key] == n
+        assert abs(got[key] - n) <= 0.1 * n
+    assert ends.count() > 0
