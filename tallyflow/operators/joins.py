@@ -7,7 +7,9 @@ Skew: adaptive execution splits a skewed partition of the preserved side of
 inner, left and right joins across tasks. A full outer join cannot be split
 that way, so it is composed of an inner join and two anti joins against the
 other side's distinct keys; each part is then splittable, and the distinct
-keys hold one row per key however hot the key is.
+keys hold one row per key however hot the key is. When the hot keys of the
+left side are known (see :mod:`tallyflow.operators.skew`), every join type
+is composed this way and the hot keys are salted explicitly.
 """
 
 from __future__ import annotations
@@ -17,37 +19,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.skew import DEFAULT_ROWS_PER_TASK, rows_without_match, salted_inner_join
+
 JOIN_TYPES = ("inner", "left", "right", "full")
 
 
-def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def keyed_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: dict | None = None,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
     """Join two keyed tables on ``key``; the output has ``key`` once.
 
     For unmatched rows the key is taken from the side the row came from.
+    ``hot`` maps keys that hold many rows of ``left`` to their row counts;
+    those keys are salted (see :func:`tallyflow.operators.skew.heavy_keys`).
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}")
     value_left = [c for c in left.columns if c != key]
     value_right = [c for c in right.columns if c != key]
     columns = [key, *value_left, *value_right]
-    if how in ("inner", "left", "right"):
+    if not hot and how in ("inner", "left", "right"):
         return left.join(right, on=key, how=how).select(*columns)
-    matched = left.join(right, on=key, how="inner").select(*columns)
-    left_only = _unmatched(left, right, key).select(
+    matched = salted_inner_join(left, right, key, hot or {}, rows_per_task).select(*columns)
+    if how == "inner":
+        return matched
+    left_only = rows_without_match(left, right, key, hot or {}).select(
         key, *value_left, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in value_right]
     )
-    right_only = _unmatched(right, left, key).select(
+    right_only = rows_without_match(right, left, key, {}).select(
         key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in value_left], *value_right
     )
+    if how == "left":
+        return matched.unionByName(left_only)
+    if how == "right":
+        return matched.unionByName(right_only)
     return matched.unionByName(left_only).unionByName(right_only)
 
 
-def _unmatched(side: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Rows of ``side`` whose key is null or absent from ``other``."""
-    other_keys = other.select(key).where(F.col(key).isNotNull()).distinct()
-    return side.join(other_keys, on=key, how="left_anti")
-
-
 def cogroup(
     left: DataFrame,
     right: DataFrame,

@@ -1,10 +1,10 @@
 """Jobs over the keyed term tables: scores and owners per term.
 
 Joins follow SQL null rules (a null term matches nothing) and multiply
-repeated keys. The term ``orbix``-style hot keys are handled by adaptive
-skew splitting for inner, left and right joins; the full outer join is
-composed so that each of its parts can be split (see
-:mod:`tallyflow.operators.joins`).
+repeated keys. A term can hold a large share of all score rows, so the
+joins first find the terms with more score rows than one task should take
+and salt them (see :mod:`tallyflow.operators.skew`); other terms join
+normally.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import cogroup, intersect_distinct, keyed_join
+from tallyflow.operators.skew import DEFAULT_ROWS_PER_TASK, heavy_keys
 from tallyflow.plans.words import count_words, read_lines, tokens
 from tallyflow.sources.tables import read_table
 
@@ -33,24 +34,41 @@ def term_totals(scores: DataFrame) -> DataFrame:
     )
 
 
-def term_score_owner_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def scores_with_owners(
+    spark: SparkSession, data_dir: str, how: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+) -> DataFrame:
+    """Scores joined with owners on the term, hot terms salted."""
+    scores = read_scores(spark, data_dir)
+    hot = heavy_keys(scores, "term", rows_per_task)
+    return keyed_join(scores, read_owners(spark, data_dir), "term", how, hot, rows_per_task)
+
+
+def term_score_owner_join(
+    spark: SparkSession, data_dir: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+) -> DataFrame:
     """Every pair of a score row and an owner row with the same non-null term."""
-    return keyed_join(read_scores(spark, data_dir), read_owners(spark, data_dir), "term", "inner")
+    return scores_with_owners(spark, data_dir, "inner", rows_per_task)
 
 
-def term_score_owner_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_score_owner_left_join(
+    spark: SparkSession, data_dir: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+) -> DataFrame:
     """The inner pairs plus score rows without an owner (owner null)."""
-    return keyed_join(read_scores(spark, data_dir), read_owners(spark, data_dir), "term", "left")
+    return scores_with_owners(spark, data_dir, "left", rows_per_task)
 
 
-def term_score_owner_right_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_score_owner_right_join(
+    spark: SparkSession, data_dir: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+) -> DataFrame:
     """The inner pairs plus owner rows without a score (score null)."""
-    return keyed_join(read_scores(spark, data_dir), read_owners(spark, data_dir), "term", "right")
+    return scores_with_owners(spark, data_dir, "right", rows_per_task)
 
 
-def term_score_owner_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_score_owner_full_join(
+    spark: SparkSession, data_dir: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
+) -> DataFrame:
     """The inner pairs plus unmatched rows of both sides."""
-    return keyed_join(read_scores(spark, data_dir), read_owners(spark, data_dir), "term", "full")
+    return scores_with_owners(spark, data_dir, "full", rows_per_task)
 
 
 def term_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,3 +197,27 @@ def test_visit_log_parse_counts_and_quarantine(spark, tmp_path):
     assert seen.get == {"lines": 4, "parsed": 2, "quarantined": 2}
     assert parsed.count() == 2
     assert sorted(r.value for r in spark.read.parquet(quarantine).collect()) == ["", "1\t2\t3"]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_salted_joins_equal_plain_joins(spark, how):
+    from tallyflow.operators.skew import heavy_keys
+
+    # A made-up skewed pair of tables: one term holds most left rows.
+    left = spark.createDataFrame(
+        [("hot", i % 7) for i in range(300)] + [("warm", 1), ("cold", 2), (None, 3), ("gone", 4)],
+        "key string, v int")
+    right = spark.createDataFrame(
+        [("hot", "a"), ("hot", "b"), ("cold", "c"), ("new", "d"), (None, "e")], "key string, w string")
+    hot = heavy_keys(left, "key", rows_per_task=50)
+    assert hot == {"hot": 300}
+    salted = keyed_join(left, right, "key", how, hot=hot, rows_per_task=50)
+    plain = keyed_join(left, right, "key", how)
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_hot_keys_without_partners_are_kept_once(spark):
+    left = spark.createDataFrame([("hot", i) for i in range(100)] + [("x", 1)], "key string, v int")
+    right = spark.createDataFrame([("x", "a")], "key string, w string")
+    joined = keyed_join(left, right, "key", "left", hot={"hot": 100}, rows_per_task=10)
+    assert joined.count() == 101

@@ -36,3 +36,18 @@ CASES = [
 def test_matches_result_sql(spark, data_root, job, sql, ordered, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+SALTED = [
+    (terms.term_score_owner_join, terms_sql.TERM_SCORE_OWNER_JOIN_SQL),
+    (terms.term_score_owner_left_join, terms_sql.TERM_SCORE_OWNER_LEFT_JOIN_SQL),
+    (terms.term_score_owner_right_join, terms_sql.TERM_SCORE_OWNER_RIGHT_JOIN_SQL),
+    (terms.term_score_owner_full_join, terms_sql.TERM_SCORE_OWNER_FULL_JOIN_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SALTED, ids=[c[0].__name__ for c in SALTED])
+def test_salted_term_joins(spark, data_root, job, sql):
+    # A small task size makes the most frequent term hot at this scale.
+    data_dir = f"{data_root}/sf0.01"
+    assert_same_rows(job(spark, data_dir, rows_per_task=100), data_dir, sql)
