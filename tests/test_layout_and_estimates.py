@@ -103,3 +103,14 @@ def test_weekly_visitor_estimates(spark, sf001):
             assert got[key] == n
         assert abs(got[key] - n) <= 0.1 * n
     assert ends.count() > 0
+
+
+def test_distinct_words_per_file_estimates(spark, sf001):
+    got = {r.file_name: r.words_estimate for r in words.distinct_words_per_file_approx(spark, sf001).collect()}
+    exact = {r.file_name: r.n for r in words.tokens(words.read_lines(spark, sf001), keep=("file_name",))
+             .groupBy("file_name").agg(F.count_distinct("word").alias("n")).collect()}
+    assert got.keys() == exact.keys()
+    for name, n in exact.items():
+        if n < 100:
+            assert got[name] == n
+        assert abs(got[name] - n) <= 0.1 * n
