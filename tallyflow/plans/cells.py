@@ -22,13 +22,17 @@ def wide_column_people_decode(
     data_dir: str,
     view: str = "people",
     observation: Observation | None = None,
+    key_observation: Observation | None = None,
 ) -> DataFrame:
     """One typed person row (id, age text, name) per decoded row key, newest
     version winning per column, exposed to SQL as the temporary view
-    ``view``. An ``Observation`` receives the numbers of cells read and of
-    cells with undecodable keys; the number of row keys read is the row count.
+    ``view``. ``observation`` receives the numbers of cells read and of
+    cells with undecodable keys; ``key_observation`` the number of row keys
+    decoded (``row_keys``). Both are filled while the result is computed.
     """
     decoded = decode_profiles(read_cells(spark, data_dir), observation=observation)
+    if key_observation is not None:
+        decoded = decoded.observe(key_observation, F.count(F.lit(1)).alias("row_keys"))
     decoded.createOrReplaceTempView(view)
     return spark.sql(f"SELECT id, age, name FROM {view}")
 

@@ -32,3 +32,14 @@ def test_latest_cell_values(spark):
     assert got[(b"1", "info", "name")] == (20, b"Tom", 2)
     assert got[(b" 2 ", "info", "age")] == (5, b" 33", 1)
     assert len(got) == 7
+
+
+def test_decode_job_reports_row_keys(spark, sf0001):
+    from tallyflow.plans.cells import wide_column_people_decode
+
+    cells_seen, keys_seen = Observation("cells"), Observation("keys")
+    decoded = wide_column_people_decode(spark, sf0001, "decoded_people", cells_seen, keys_seen)
+    rows = decoded.collect()
+    assert keys_seen.get["row_keys"] == len(rows)
+    assert cells_seen.get["cells"] == spark.read.parquet(f"{sf0001}/cell_versions.parquet").count()
+    assert spark.sql("SELECT count(*) FROM decoded_people").first()[0] == len(rows)
