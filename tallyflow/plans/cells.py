@@ -33,8 +33,10 @@ def wide_column_people_decode(
     decoded = decode_profiles(read_cells(spark, data_dir), observation=observation)
     if key_observation is not None:
         decoded = decoded.observe(key_observation, F.count(F.lit(1)).alias("row_keys"))
+    # SQL users read the view; the job returns the observed rows themselves,
+    # since metrics are only collected for the DataFrame they were set on.
     decoded.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT id, age, name FROM {view}")
+    return decoded.select("id", "age", "name")
 
 
 def cell_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
