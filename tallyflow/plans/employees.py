@@ -125,6 +125,19 @@ def manager_span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def employee_hire_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees and salaries per hire year and department.
+
+    The year comes from the day-first hire date (two-digit years are 19yy);
+    an unreadable date and a missing department each form their own group."""
+    typed = type_employees(read_employees(spark, data_dir))
+    return typed.groupBy(F.year("hiredate").alias("hire_year"), "deptno").agg(
+        F.count(F.lit(1)).alias("headcount"),
+        F.sum("sal").cast("bigint").alias("total_sal"),
+        F.avg("sal").alias("avg_sal"),
+    )
+
+
 def department_job_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount for every (department, job title) pair, zeros included.
 

@@ -82,3 +82,10 @@ SELECT d.deptno, d.dname, j.job,
        (SELECT count(*) FROM employees e WHERE e.deptno = d.deptno AND e.job = j.job) AS headcount
 FROM departments d CROSS JOIN jobs j
 """
+
+EMPLOYEE_HIRE_COHORTS_SQL = f"""
+WITH typed AS (SELECT year({DAY_FIRST_DATE}) AS hire_year, deptno, sal FROM employees)
+SELECT CAST(hire_year AS INTEGER) AS hire_year, deptno, count(*) AS headcount,
+       CAST(sum(sal) AS BIGINT) AS total_sal, avg(sal) AS avg_sal
+FROM typed GROUP BY hire_year, deptno
+"""

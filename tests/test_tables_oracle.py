@@ -26,6 +26,7 @@ CASES = [
     (employees.employee_reporting_depth, employees_sql.EMPLOYEE_REPORTING_DEPTH_SQL),
     (employees.manager_span_of_control, employees_sql.MANAGER_SPAN_OF_CONTROL_SQL),
     (employees.department_job_grid, employees_sql.DEPARTMENT_JOB_GRID_SQL),
+    (employees.employee_hire_cohorts, employees_sql.EMPLOYEE_HIRE_COHORTS_SQL),
     (ingest.hourly_log_ingest, ingest_sql.HOURLY_LOG_INGEST_SQL),
     (ingest.list_log_partitions, ingest_sql.LIST_LOG_PARTITIONS_SQL),
     (ingest.hourly_partition_counts, ingest_sql.HOURLY_PARTITION_COUNTS_SQL),
