@@ -28,7 +28,7 @@ from tallyflow.operators.filters import filter_allow_list
 from tallyflow.operators.grouping import group_total_with_items
 from tallyflow.operators.projection import with_columns_once
 from tallyflow.operators.ranking import row_number_by_group, top_n_per_group
-from tallyflow.session import new_run_dir
+from tallyflow.session import ensure_checkpoint_dir, new_run_dir
 from tallyflow.sources.tables import read_table
 from tallyflow.sources.visits import (
     parse_visit_lines,
@@ -191,7 +191,13 @@ def weekly_page_visitors_approx(spark: SparkSession, data_dir: str, days: int =
     of a fixed-size value), so the cost does not depend on how many lines or
     visitors a day holds. Windows end on days from the first to the last day
     present in the log."""
-    sketches = daily_page_sketches(read_visits(spark, data_dir, keep=("ip", "date", "page")))
+    # The sketch table (one fixed-size row per day and page) is written once
+    # to the shared checkpoint folder; the window bound and the windows are
+    # then read from it rather than from the log.
+    ensure_checkpoint_dir(spark)
+    sketches = daily_page_sketches(
+        read_visits(spark, data_dir, keep=("ip", "date", "page"))
+    ).checkpoint(eager=True)
     last_day = sketches.select(F.max("day")).scalar()
     spread = sketches.select(
         F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("end_date"),

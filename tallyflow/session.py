@@ -44,6 +44,10 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+        # Sketch aggregates keep one object per group in each task; up to 4096
+        # groups (about 12 MB of HLL sketches) stay in the hash table before
+        # Spark falls back to sorting the input.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
         # Streaming state (for example every (date, page, ip) seen) can outgrow
         # executor memory; RocksDB keeps it on local disk, backed up to the
         # checkpoint folder.
