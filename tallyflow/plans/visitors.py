@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tallyflow.functions.fields import (
     compact_date,
     day_hour_from_name,
-    field_count,
     file_name,
     folder_segment,
     strict_iso_date,
@@ -33,7 +32,7 @@ from tallyflow.sources.tables import read_table
 from tallyflow.sources.visits import (
     parse_visit_lines,
     quarantined_lines,
-    visit_field,
+    split_line,
     with_fields,
 )
 
@@ -291,17 +290,12 @@ def visit_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "visit_lines")
     parts = with_columns_once(
         raw,
-        {
-            "day": folder_segment("path", 2),
-            "name": file_name("path"),
-            "n_fields": field_count("value"),
-            "date_field": visit_field("date"),
-        },
+        {"day": folder_segment("path", 2), "name": file_name("path"), "fields": split_line()},
         keep=(),
     )
     _, _, good_name = day_hour_from_name("name")
-    n = F.col("n_fields")
-    bad_date = (n >= 4) & strict_iso_date("date_field").isNull()
+    n = F.size("fields")
+    bad_date = (n >= 4) & strict_iso_date(F.get("fields", 1)).isNull()
     return parts.groupBy("day").agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(n < 4).alias("short_lines"),

@@ -9,26 +9,23 @@ returns kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyflow.functions.fields import field_count, nth_field
 
 VISIT_FIELDS = ("ip", "date", "page", "city")
 
 
-def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``n_fields``, the number of TAB-separated fields of each line.
-
-    Fields are then read with :func:`visit_field`; both scan the text with
-    a literal separator, so repeating them (as the optimizer may when it
-    moves filters) stays cheap."""
-    return lines.withColumn("n_fields", field_count(value))
+def split_line(value: str = "value") -> Column:
+    """The first fields of a line: split on TAB after trailing TABs are
+    removed (so trailing empty fields are dropped), at most five pieces. The
+    array size is the field count up to 4, and 5 for "more than four"."""
+    return F.split(F.rtrim(F.col(value), F.lit("\t")), "\t", 5)
 
 
-def visit_field(name: str, value: str = "value"):
-    """The named visit field (ip, date, page or city) of a raw line."""
-    return nth_field(value, VISIT_FIELDS.index(name))
+def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``fields`` (see :func:`split_line`) and ``n_fields`` to each line."""
+    return lines.withColumn("fields", split_line(value)).withColumn("n_fields", F.size("fields"))
 
 
 def parse_visit_lines(
@@ -53,7 +50,10 @@ def parse_visit_lines(
             F.count_if(F.col("n_fields") < 4).alias("skipped"),
         )
     parsed = split.where(F.col("n_fields") >= 4)
-    columns = [visit_field(n, value).alias(n) if n in VISIT_FIELDS else F.col(n) for n in keep]
+    columns = [
+        F.get("fields", VISIT_FIELDS.index(n)).alias(n) if n in VISIT_FIELDS else F.col(n)
+        for n in keep
+    ]
     return parsed.select(*columns)
 
 
