@@ -43,3 +43,13 @@ def test_decode_job_reports_row_keys(spark, sf0001):
     assert keys_seen.get["row_keys"] == len(rows)
     assert cells_seen.get["cells"] == spark.read.parquet(f"{sf0001}/cell_versions.parquet").count()
     assert spark.sql("SELECT count(*) FROM decoded_people").first()[0] == len(rows)
+
+
+def test_people_merge_is_idempotent(spark, sf0001):
+    from tallyflow.plans.cells import people_merge_from_cells
+
+    once = sorted(map(tuple, people_merge_from_cells(spark, sf0001, runs=1).collect()), key=repr)
+    twice = sorted(map(tuple, people_merge_from_cells(spark, sf0001, runs=2).collect()), key=repr)
+    assert once == twice
+    people = spark.read.parquet(f"{sf0001}/people.parquet")
+    assert len(once) >= people.count()
