@@ -24,7 +24,7 @@ def filter_allow_list(df: DataFrame, column: str, values: Sequence[str]) -> Data
         return df.where(F.col(column).isin(values))
     spark = df.sparkSession
     allowed = spark.createDataFrame([(v,) for v in values], f"{column} string")
-    return df.join(F.broadcast(allowed), on=column, how="left_semi")
+    return df.join(F.broadcast(allowed), on=column, how="left_semi").select(*df.columns)
 
 
 def filter_open_range(df: DataFrame, column: str, low, high) -> DataFrame:

@@ -221,3 +221,16 @@ def test_hot_keys_without_partners_are_kept_once(spark):
     right = spark.createDataFrame([("x", "a")], "key string, w string")
     joined = keyed_join(left, right, "key", "left", hot={"hot": 100}, rows_per_task=10)
     assert joined.count() == 101
+
+
+def test_long_allow_lists_use_a_broadcast_table(spark, visit_lines):
+    from tallyflow.operators.filters import LITERAL_LIST_LIMIT, filter_allow_list
+    from tallyflow.sources.catalog import preview_rows
+
+    visits = parse_visit_lines(visit_lines)
+    cities = ["beijing"] + [f"city{i}" for i in range(LITERAL_LIST_LIMIT + 5)]
+    long_list = filter_allow_list(visits, "city", cities)
+    assert "BroadcastHashJoin" in long_list._jdf.queryExecution().executedPlan().toString()
+    short_list = filter_allow_list(visits, "city", ["beijing"])
+    assert sorted(map(tuple, long_list.collect())) == sorted(map(tuple, short_list.collect()))
+    assert preview_rows(short_list, 5).count() == 5
