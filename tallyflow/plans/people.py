@@ -75,7 +75,7 @@ def teenage_people_copy(
             f"SELECT id, name, age, address FROM {source} WHERE age > :low AND age < :high",
             {"low": low, "high": high},
         )
-    copied = spark.table(f"{db}.teenage_people")
+    copied = spark.table(target)
     if show:
         preview_rows(copied, show=True)
     return copied
