@@ -326,15 +326,13 @@ def distinct_visit_lines(spark: SparkSession, data_dir: str, table_dir: str | No
 
     The de-duplicated lines are written as a Parquet table (``table_dir``, or
     a new folder in the shared working folder); the distinct counts are read
-    from it, and the total is observed while it is written.
+    from it. The total is a row count of the input, which Parquet answers
+    from file footers, so it stays exact even if tasks are re-run.
     """
     lines = read_table(spark, data_dir, "visit_lines")
     target = table_dir or new_run_dir(spark, "distinct-visit-lines")
-    seen = Observation("distinct_visit_lines")
-    lines.observe(seen, F.count(F.lit(1)).alias("total_lines")).dropDuplicates(
-        ["path", "value"]
-    ).write.mode("errorifexists").parquet(target)
-    total = seen.get["total_lines"]
+    lines.dropDuplicates(["path", "value"]).write.mode("errorifexists").parquet(target)
+    total = lines.count()
     deduplicated = spark.read.parquet(target)
     return deduplicated.agg(
         F.lit(total).cast("bigint").alias("total_lines"),

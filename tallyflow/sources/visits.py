@@ -39,7 +39,8 @@ def parse_visit_lines(
     ``keep`` names the visit fields to return (plus ``path`` if asked), so a
     job that needs only ``ip`` and ``date`` carries nothing else. When an
     ``Observation`` is given, the counts of parsed and skipped lines are
-    collected while the job runs, without a second pass.
+    collected while the job runs, without a second pass. They are meant for
+    monitoring: a stage re-run after a lost executor may count again.
     """
     split = with_fields(lines, value)
     if observation is not None:
