@@ -22,6 +22,16 @@ from pyspark.sql import functions as F
 from tallyflow.operators.skew import DEFAULT_ROWS_PER_TASK, rows_without_match, salted_inner_join
 
 JOIN_TYPES = ("inner", "left", "right", "full")
+# Most rows a side may have to be shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when a bounded count shows it has at most
+    ``max_rows`` rows; otherwise ``df`` unchanged, to be joined by shuffling.
+    The count reads at most ``max_rows + 1`` rows."""
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def keyed_join(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.fields import decimal_long
 from tallyflow.operators.hierarchy import chain_tops, subtree_counts
+from tallyflow.operators.joins import broadcast_if_small
 from tallyflow.operators.ranking import row_number_by_group
 from tallyflow.sources.delimited import type_employees
 from tallyflow.sources.tables import read_table
@@ -148,8 +149,7 @@ def department_job_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = employees.groupBy("deptno", "job").agg(F.count(F.lit(1)).alias("headcount"))
     jobs = employees.select("job").where(F.col("job").isNotNull()).distinct()
     departments = read_departments(spark, data_dir).select("deptno", "dname")
-    small = jobs.limit(GRID_BROADCAST_LIMIT + 1).count() <= GRID_BROADCAST_LIMIT
-    grid = departments.crossJoin(F.broadcast(jobs) if small else jobs)
+    grid = departments.crossJoin(broadcast_if_small(jobs, GRID_BROADCAST_LIMIT))
     return grid.join(counts, ["deptno", "job"], "left").select(
         "deptno", "dname", "job", F.coalesce("headcount", F.lit(0)).alias("headcount")
     )

@@ -25,6 +25,7 @@ from tallyflow.functions.fields import (
 from tallyflow.operators.aggregates import distinct_estimate, distinct_sketch, sketch_union_estimate
 from tallyflow.operators.filters import filter_allow_list
 from tallyflow.operators.grouping import group_total_with_items
+from tallyflow.operators.joins import broadcast_if_small
 from tallyflow.operators.projection import with_columns_once
 from tallyflow.operators.ranking import row_number_by_group, top_n_per_group
 from tallyflow.session import ensure_checkpoint_dir, new_run_dir
@@ -84,15 +85,19 @@ def rank_daily_uv(uv: DataFrame, n: int = 3, keep: str = "top") -> DataFrame:
     """
     order = [F.desc("uv"), F.asc("page")]
     if keep == "top":
-        # A rank <= n cut lets each task keep its own top n before the shuffle.
+        # A rank <= n cut lets each task keep its own top n before the shuffle;
+        # the day's total then sums at most n rows.
         cut = row_number_by_group(uv, "date", order).where(F.col("rank") <= n)
+        with_total = cut.withColumn("total_uv", F.sum("uv").over(Window.partitionBy("date")))
     elif keep == "from":
         # Every page of a day is numbered: range numbering spreads a day with
-        # very many pages over several tasks.
+        # very many pages over several tasks, and the day totals are summed
+        # inside tasks and joined back rather than windowed per day.
         cut = row_number_by_group(uv, "date", order, strategy="range").where(F.col("rank") >= n)
+        totals = cut.groupBy("date").agg(F.sum("uv").alias("total_uv"))
+        with_total = cut.join(broadcast_if_small(totals), "date")
     else:
         raise ValueError("keep must be 'top' or 'from'")
-    with_total = cut.withColumn("total_uv", F.sum("uv").over(Window.partitionBy("date")))
     return with_total.orderBy(F.desc("total_uv"), F.asc("date"), F.asc("rank")).select(*RANKED_COLUMNS)
 
 
