@@ -1,4 +1,4 @@
-"""String functions with the exact semantics of the original JVM programs.
+"""String functions with Java's string semantics, which the text jobs follow.
 
 The word jobs tokenise like Java's ``String.split(" ")``: split on the space
 character only, keep leading and inner empty tokens, drop trailing ones. An
