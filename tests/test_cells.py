@@ -4,6 +4,7 @@ from pyspark.sql import Observation
 
 from tallyflow.sources.cells import decode_profiles, latest_cell_values
 
+# Cells made up for the test.
 CELLS = [
     (b"1", "info", "age", 10, b"22"),
     (b"1", "info", "name", 10, b"tom"),

@@ -11,7 +11,7 @@ from tallyflow.plans.people import register_utf16_length
 from tallyflow.plans.visitors import rank_daily_pages
 from tallyflow.sources.visits import parse_visit_lines
 
-# (date, page, city, last octets of the visiting addresses)
+# Visits made up for the test: (date, page, city, last octets of the addresses).
 VISITS = [
     ("2016-09-30", "dianqi", "beijing", [11, 11, 11, 11, 15, 16]),
     ("2016-09-30", "shouji", "beijing", [12, 13]),
@@ -31,7 +31,8 @@ def visit_lines(spark):
         ("log.txt", f"192.168.1.{ip}\t{date}\t{page}\t{city}")
         for date, page, city, ips in VISITS for ip in ips
     ]
-    # Odd lines: too few fields, an empty line, extra fields, a page with _ and ,.
+    # Deliberately broken lines, made up for the test: too few fields, an empty
+    # line, extra fields, a page with _ and ,.
     rows += [
         ("log.txt", "192.168.1.1\t2016-09-30\tdianqi"),
         ("log.txt", ""),
@@ -66,6 +67,7 @@ def test_empty_city_list_gives_no_rows(spark, visit_lines):
     assert rank_daily_pages(parse_visit_lines(visit_lines), [], 3).count() == 0
 
 
+# People made up for the test.
 PEOPLE = [(1, "tom", "America", 22), (2, "jack", "America", 33), (3, "john", "America", 17),
           (4, "snow", "America", 78), (5, "Sansha", "Canada", 2), (6, "Blun", "America", 10)]
 

@@ -38,6 +38,7 @@ def test_word_count_survives_restart(spark):
 
 def test_unique_visitors_count_late_lines_once(spark):
     landing, out, checkpoint = _folders()
+    # Log lines made up for the test.
     early = [("p", "1.1.1.1\t2024-03-02\tvideo\tlarkmoor"), ("p", "1.1.1.2\t2024-03-02\tvideo\tlarkmoor")]
     late = [("p", "1.1.1.3\t2024-03-01\tvideo\tlarkmoor"), ("p", "1.1.1.1\t2024-03-02\tvideo\tlarkmoor"),
             ("p", "short\tline")]
