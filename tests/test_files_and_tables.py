@@ -93,6 +93,7 @@ def test_json_records_keep_awkward_text(spark):
 def test_employee_text_file(spark):
     path = fresh("emp")
     os.makedirs(path)
+    # Employee records made up for the test, with NULL markers and a bad date.
     with open(os.path.join(path, "emp.txt"), "w") as out:
         out.write("7369\tSMITH\tCLERK\t7902\t17-12-1980\t800\tNULL\t20\n")
         out.write("7839\tKING\tPRESIDENT\tNULL\t13-7-87\t5000\t0\t10\n")
@@ -104,6 +105,7 @@ def test_employee_text_file(spark):
 
 
 def hourly_lines(spark):
+    # Log lines made up for the test, with malformed file names.
     rows = [
         ("logs/20240301/2024030107_a.log", "l1"), ("logs/20240301/2024030107_a.log", "l1"),
         ("logs/20240301/2024030108_b.log", "l2"), ("logs/20240301/20240301_c.log", "bad"),

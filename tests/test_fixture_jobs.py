@@ -100,6 +100,7 @@ def test_sql_length_function(spark):
     assert got == {"America": 7, "Canada": 6, None: 0, "": 0, "é😀": 3}
 
 
+# Keyed pairs made up for the test: repeated keys and one unmatched key per side.
 LEFT = [("c", 3), ("java", 1), ("java", 111), ("python", 100), ("scala", 2), ("swift", 100)]
 RIGHT = [("c", "b"), ("java", "a"), ("python", "d"), ("python", "d"), ("python", "e"), ("scala", "c"), ("sql", "e")]
 
