@@ -2,12 +2,16 @@
 
 from tallyflow.functions.fields import (
     compact_date,
+    composite_key,
     day_first_date,
     day_hour_from_name,
     decimal_long,
     field,
+    field_count,
     file_name,
     folder_segment,
+    key_part,
+    nth_field,
     previous_day,
     strict_iso_date,
     tab_fields,
@@ -23,15 +27,19 @@ from tallyflow.functions.text import (
 
 __all__ = [
     "compact_date",
+    "composite_key",
     "day_first_date",
     "day_hour_from_name",
     "decimal_long",
     "field",
+    "field_count",
     "file_name",
     "folder_segment",
     "hash_bucket",
     "is_blank",
     "jvm_string_hash",
+    "key_part",
+    "nth_field",
     "previous_day",
     "space_tokens",
     "strict_iso_date",
