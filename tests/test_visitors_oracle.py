@@ -1,5 +1,7 @@
 """Visitor jobs against SQL statements of their results on the generated tables."""
 
+import os
+
 import pytest
 
 from tallyflow.plans import visitors, visitors_sql
@@ -28,4 +30,6 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_result_sql(spark, data_root, job, sql, ordered, folder):
     data_dir = f"{data_root}/{folder}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
     assert_same_rows(job(spark, data_dir), data_dir, sql, ordered=ordered)
