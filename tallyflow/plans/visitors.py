@@ -187,6 +187,24 @@ def daily_page_sketches(visits: DataFrame) -> DataFrame:
     )
 
 
+def store_daily_page_sketches(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Write the per-day, per-page visitor sketches of the log to ``path``
+    (Parquet, partitioned by day) and return the path. The folder must not
+    exist yet."""
+    sketches = daily_page_sketches(read_visits(spark, data_dir, keep=("ip", "date", "page")))
+    sketches.write.mode("errorifexists").partitionBy("day").parquet(path)
+    return path
+
+
+def page_visitors_between(spark: SparkSession, sketch_path: str, first_day, last_day) -> DataFrame:
+    """Estimated distinct visitors per page from ``first_day`` to ``last_day``
+    (inclusive), from stored sketches: only the days in range are read
+    (partition pruning) and their sketches are unioned per page."""
+    stored = spark.read.schema("page STRING, sketch BINARY, day DATE").parquet(sketch_path)
+    in_range = stored.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    return in_range.groupBy("page").agg(sketch_union_estimate("sketch").alias("visitors_estimate"))
+
+
 def weekly_page_visitors_approx(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Estimated distinct visitors per page over the ``days`` days ending on
     each day, by unioning per-day sketches.

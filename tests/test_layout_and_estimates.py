@@ -114,3 +114,20 @@ def test_distinct_words_per_file_estimates(spark, sf001):
         if n < 100:
             assert got[name] == n
         assert abs(got[name] - n) <= 0.1 * n
+
+
+def test_stored_sketches_answer_date_ranges(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from tallyflow.functions.fields import strict_iso_date
+
+    path = visitors.store_daily_page_sketches(spark, sf001, str(tmp_path / "sketches"))
+    first, last = dt.date(2024, 3, 3), dt.date(2024, 3, 9)
+    got = {r.page: r.visitors_estimate for r in visitors.page_visitors_between(spark, path, first, last).collect()}
+    visits = visitors.read_visits(spark, sf001, keep=("ip", "date", "page"))
+    dated = visits.select("ip", "page", strict_iso_date("date").alias("day"))
+    exact = {r.page: r.n for r in dated.where(F.col("day").between(F.lit(first), F.lit(last)))
+             .groupBy("page").agg(F.count_distinct("ip").alias("n")).collect()}
+    assert got.keys() == exact.keys()
+    for page, n in exact.items():
+        assert got[page] == n if n < 100 else abs(got[page] - n) <= 0.1 * n
