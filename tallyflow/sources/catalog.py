@@ -46,9 +46,15 @@ def create_delimited_table(
 
     Fields are split on ``sep``; ``null_marker`` stands for null, an empty
     string is written quoted (``""``) and reads back empty, and blanks
-    around values are kept.
+    around values are kept. An existing table of that name is dropped only
+    if it is external (dropping it leaves its files in place).
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            # Dropping a managed table deletes its files; only tables that
+            # point at their own location are replaced here.
+            raise ValueError(f"{name} is a managed table; refusing to drop it")
+        spark.sql(f"DROP TABLE {name}")
     options = ", ".join(
         f"{key} '{_sql_text(value)}'"
         for key, value in delimited_options(sep, null_marker, quoted=True).items()

@@ -152,3 +152,15 @@ def test_read_text_lines(spark):
     lines = read_text_lines(spark, folder)
     assert [r.value for r in lines.collect()] == ["first", "", "third"]
     assert all(r.path.endswith("a.txt") for r in lines.collect())
+
+
+def test_delimited_table_redeclared_but_managed_tables_kept(spark, people_df):
+    from tallyflow.sources.catalog import create_delimited_table
+
+    location = fresh("people-table")
+    create_delimited_table(spark, "people_text_redeclared", PEOPLE_SCHEMA, location)
+    create_delimited_table(spark, "people_text_redeclared", PEOPLE_SCHEMA, location)
+    people_df.write.saveAsTable("people_managed_copy")
+    with pytest.raises(ValueError):
+        create_delimited_table(spark, "people_managed_copy", PEOPLE_SCHEMA, fresh("other"))
+    assert spark.table("people_managed_copy").count() == len(PEOPLE)
