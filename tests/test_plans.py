@@ -48,3 +48,17 @@ def test_word_count_combines_before_the_shuffle(spark, sf0001):
     plan = executed_plan(words.word_count(spark, sf0001))
     assert plan.count("Exchange") == 1
     assert "partial_count" in plan
+
+
+def test_hot_terms_are_salted(spark, sf001):
+    plain = executed_plan(terms.term_score_owner_join(spark, sf001))
+    salted = executed_plan(terms.term_score_owner_join(spark, sf001, rows_per_task=100))
+    assert "_salt" not in plain
+    assert "_salt" in salted and "Generate explode(sequence" in salted
+
+
+def test_uncut_ranking_totals_are_aggregated(spark, sf0001):
+    plan = executed_plan(visitors.daily_pages_from_third_rank(spark, sf0001))
+    window_lines = [line for line in plan.splitlines() if "Window [" in line]
+    assert not any("sum(uv" in line for line in window_lines)
+    assert "functions=[partial_sum(uv" in plan
