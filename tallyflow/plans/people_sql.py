@@ -25,3 +25,11 @@ PEOPLE_SAVE_AND_LOAD_SQL = "SELECT id, name, address, age FROM people"
 PEOPLE_SCHEMA_MERGE_SQL = """
 SELECT id, name, address, CASE WHEN id % 2 = 1 THEN age END AS age FROM people
 """
+
+# Row number within each address (null addresses form one group), oldest
+# first, null ages last, equal ages by id.
+PEOPLE_AGE_ROW_NUMBER_SQL = """
+SELECT id, name, address, age,
+       CAST(row_number() OVER (PARTITION BY address ORDER BY age DESC NULLS LAST, id) AS INTEGER) AS rank
+FROM people
+"""

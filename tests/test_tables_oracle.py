@@ -15,6 +15,7 @@ CASES = [
     (people.teenage_people_copy, people_sql.TEENAGE_PEOPLE_COPY_SQL),
     (people.address_length_export, people_sql.ADDRESS_LENGTH_EXPORT_SQL),
     (people.people_average_age, people_sql.PEOPLE_AVERAGE_AGE_SQL),
+    (people.people_age_row_number, people_sql.PEOPLE_AGE_ROW_NUMBER_SQL),
     (people.mean_age_by_address, people_sql.MEAN_AGE_BY_ADDRESS_SQL),
     (people.people_save_and_load, people_sql.PEOPLE_SAVE_AND_LOAD_SQL),
     (cells.wide_column_people_decode, cells_sql.WIDE_COLUMN_PEOPLE_DECODE_SQL),
