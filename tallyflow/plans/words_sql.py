@@ -72,3 +72,24 @@ SELECT 'text' AS source, value AS line FROM text_lines
 
 VISIT_LINES_REPARTITION_SQL = "SELECT path, value FROM visit_lines"
 VISIT_LINES_COALESCE_SQL = VISIT_LINES_REPARTITION_SQL
+
+# UTF-16 code units of a token: characters above U+FFFF become a surrogate pair.
+UTF16_UNITS = (
+    "CASE WHEN word = '' THEN []::BIGINT[] ELSE flatten(list_transform(string_split(word, ''), "
+    "lambda c: CASE WHEN unicode(c) < 65536 THEN [unicode(c)] "
+    "ELSE [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)] END)) END"
+)
+
+# The 32-bit JVM string hash (h = 31*h + unit, wrapped) and its bucket
+# abs(h % 3) with a remainder that keeps the sign of h.
+TOKEN_BUCKET_SORT_SQL = f"""
+WITH {TOKENS_SQL},
+words AS (SELECT DISTINCT word FROM tokens),
+hashed AS (
+  SELECT word, list_reduce(list_prepend(0::BIGINT, {UTF16_UNITS}),
+                           lambda h, u: (31 * h + u) % 4294967296) AS h
+  FROM words
+),
+signed AS (SELECT word, CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS h FROM hashed)
+SELECT word AS token, CAST(abs(h % 3) AS INTEGER) AS bucket FROM signed
+"""

@@ -13,6 +13,7 @@ CASES = [
     (words.line_tokens, words_sql.LINE_TOKENS_SQL, False),
     (words.lines_containing, words_sql.LINES_CONTAINING_SQL, False),
     (words.per_partition_tokens, words_sql.PER_PARTITION_TOKENS_SQL, False),
+    (words.token_bucket_sort, words_sql.TOKEN_BUCKET_SORT_SQL, False),
     (words.cached_line_stats, words_sql.CACHED_LINE_STATS_SQL, False),
     (words.sorted_vocabulary, words_sql.SORTED_VOCABULARY_SQL, True),
     (words.words_by_length, words_sql.WORDS_BY_LENGTH_SQL, False),
