@@ -1,10 +1,15 @@
 """SQL (DuckDB dialect) stating what the word jobs return.
 
-Ordering note: DuckDB orders text by UTF-8 bytes (code points). That equals
-UTF-16 code unit order unless a text mixes characters U+E000..U+FFFF with
-characters above U+FFFF; the unit tests cover that case separately.
+Orders "by UTF-16 code units" compare the lists of units of the tokens.
 """
 
+# UTF-16 code units of a token: characters above U+FFFF become a surrogate pair.
+UTF16_UNITS = (
+    "CASE WHEN word = '' THEN []::BIGINT[] ELSE flatten(list_transform(string_split(word, ''), "
+    "lambda c: CASE WHEN unicode(c) < 65536 THEN [unicode(c)] "
+    "ELSE [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)] END)) END"
+)
+
 # Tokens of each line: split on U+0020, trailing empty tokens dropped, an
 # empty line gives one empty token, a line of spaces gives none.
 TOKEN_LIST = (
@@ -40,12 +45,12 @@ SELECT (SELECT count(*) FROM text_lines) AS lines,
 
 SORTED_VOCABULARY_SQL = f"""
 WITH {TOKENS_SQL}, words AS (SELECT DISTINCT word FROM tokens)
-SELECT row_number() OVER (ORDER BY word) AS position, word FROM words ORDER BY position
+SELECT row_number() OVER (ORDER BY {UTF16_UNITS}) AS position, word FROM words ORDER BY position
 """
 
 WORDS_BY_LENGTH_SQL = f"""
 WITH {TOKENS_SQL}, words AS (SELECT DISTINCT word FROM tokens)
-SELECT CAST(length(word) + length(regexp_replace(word, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')) AS INTEGER) AS length, count(*) AS n_words, list(word ORDER BY word) AS words
+SELECT CAST(length(word) + length(regexp_replace(word, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')) AS INTEGER) AS length, count(*) AS n_words, list(word ORDER BY {UTF16_UNITS}) AS words
 FROM words GROUP BY 1
 """
 
@@ -55,7 +60,7 @@ WITH {TOKENS_SQL} SELECT file_name, word, count(*) AS count FROM tokens GROUP BY
 
 TOP_WORDS_SQL = f"""
 WITH {TOKENS_SQL}, counts AS (SELECT word, count(*) AS count FROM tokens GROUP BY word),
-ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank FROM counts)
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY count DESC, {UTF16_UNITS}) AS INTEGER) AS rank FROM counts)
 SELECT word, count, rank FROM ranked WHERE rank <= 100
 """
 
@@ -73,13 +78,6 @@ SELECT 'text' AS source, value AS line FROM text_lines
 VISIT_LINES_REPARTITION_SQL = "SELECT path, value FROM visit_lines"
 VISIT_LINES_COALESCE_SQL = VISIT_LINES_REPARTITION_SQL
 
-# UTF-16 code units of a token: characters above U+FFFF become a surrogate pair.
-UTF16_UNITS = (
-    "CASE WHEN word = '' THEN []::BIGINT[] ELSE flatten(list_transform(string_split(word, ''), "
-    "lambda c: CASE WHEN unicode(c) < 65536 THEN [unicode(c)] "
-    "ELSE [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)] END)) END"
-)
-
 # The 32-bit JVM string hash (h = 31*h + unit, wrapped) and its bucket
 # abs(h % 3) with a remainder that keeps the sign of h.
 TOKEN_BUCKET_SORT_SQL = f"""

@@ -72,3 +72,15 @@ def test_bucket_examples_from_the_job_description(spark):
     assert got["polygenelubricants"] == (-2147483648, 2)
     assert got[""] == (0, 0)
     assert got["Hello"] == (69609650, 2)
+
+
+def test_vocabulary_follows_utf16_order(spark, tmp_path):
+    from tallyflow.plans.words import sorted_vocabulary
+
+    # Tokens made up for the test: a fullwidth letter (U+FF46) sorts after an
+    # emoji (surrogates from U+D83D) in UTF-16 order, though its code point is lower.
+    rows = [("f", 1, "ｆ \U0001f600 a B")]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, value string").write.parquet(
+        str(tmp_path / "text_lines.parquet"))
+    got = [(r.position, r.word) for r in sorted_vocabulary(spark, str(tmp_path)).collect()]
+    assert got == [(1, "B"), (2, "a"), (3, "\U0001f600"), (4, "ｆ")]
