@@ -47,30 +47,30 @@ def distinct_words(lines: DataFrame, value: str = "value") -> DataFrame:
     return tokens(lines, value).distinct()
 
 
-def _batch_token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Token counts of each Arrow batch of lines, tokenised as a whole batch."""
-    for batch in batches:
-        values = batch.column(batch.schema.get_field_index("value"))
-        values = pc.drop_null(values)
-        trimmed = pc.utf8_rtrim(values, characters=" ")
-        only_spaces = pc.and_(pc.not_equal(values, ""), pc.equal(trimmed, ""))
-        kept = pc.filter(trimmed, pc.invert(only_spaces))
-        flat = pc.list_flatten(pc.split_pattern(kept, pattern=" "))
-        if len(flat) == 0:
-            continue
-        counts = pc.value_counts(flat)
-        yield pa.RecordBatch.from_arrays(
-            [counts.field("values").cast(pa.string()), counts.field("counts")],
-            names=["word", "count"],
-        )
-
-
 def count_words_by_batch(lines: DataFrame, value: str = "value") -> DataFrame:
     """Word counts computed batch by batch: each Arrow batch of lines is
     tokenised and counted in the task that reads it, and the partial counts
     are totalled by word. The result does not depend on batching."""
+
+    # Defined here so it is shipped to the Python workers by value: the
+    # workers need pyarrow, not this package.
+    def batch_token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = pc.drop_null(batch.column(batch.schema.get_field_index("value")))
+            trimmed = pc.utf8_rtrim(values, characters=" ")
+            only_spaces = pc.and_(pc.not_equal(values, ""), pc.equal(trimmed, ""))
+            kept = pc.filter(trimmed, pc.invert(only_spaces))
+            flat = pc.list_flatten(pc.split_pattern(kept, pattern=" "))
+            if len(flat) == 0:
+                continue
+            counts = pc.value_counts(flat)
+            yield pa.RecordBatch.from_arrays(
+                [counts.field("values").cast(pa.string()), counts.field("counts")],
+                names=["word", "count"],
+            )
+
     partial = lines.select(F.col(value).alias("value")).mapInArrow(
-        _batch_token_counts, "word string, count long"
+        batch_token_counts, "word string, count long"
     )
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
