@@ -237,3 +237,13 @@ def test_long_allow_lists_use_a_broadcast_table(spark, visit_lines):
     short_list = filter_allow_list(visits, "city", ["beijing"])
     assert sorted(map(tuple, long_list.collect())) == sorted(map(tuple, short_list.collect()))
     assert preview_rows(short_list, 5).count() == 5
+
+
+def test_strict_schema_rejects_malformed_values(spark):
+    from tallyflow.sources.records import apply_schema
+
+    raw = spark.createDataFrame([("1", "n/a")], "a string, b string")
+    with pytest.raises(Exception):
+        apply_schema(raw, "id INT, age INT", strict=True).collect()
+    with pytest.raises(ValueError):
+        apply_schema(raw, "id INT")

@@ -96,3 +96,15 @@ def test_changelog_snapshots_give_the_same_counts(spark):
     compacted = latest_values(spark, out, ["word"], ["count"], schema, snapshots)
     assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, full.collect())) == [
         ("a", 3), ("b", 2), ("c", 1)]
+
+
+def test_change_log_keeps_the_newest_value_of_null_keys(spark):
+    from tallyflow.streaming.changelog import latest_values
+
+    out = _folders()[1]
+    rows = {0: [(None, 1), ("a", 1)], 1: [(None, 3)], 2: [("a", 5)]}
+    for batch, values in rows.items():
+        spark.createDataFrame(values, "word string, count bigint").write.parquet(f"{out}/batch_id={batch}")
+    got = sorted(map(tuple, latest_values(spark, out, ["word"], ["count"], "word STRING, count BIGINT").collect()),
+                 key=repr)
+    assert got == sorted([(None, 3), ("a", 5)], key=repr)
