@@ -62,3 +62,10 @@ def test_uncut_ranking_totals_are_aggregated(spark, sf0001):
     window_lines = [line for line in plan.splitlines() if "Window [" in line]
     assert not any("sum(uv" in line for line in window_lines)
     assert "functions=[partial_sum(uv" in plan
+
+
+def test_day_folder_filter_reaches_the_scan(spark, sf0001):
+    from tallyflow.plans.ingest import day_folder_lines
+
+    plan = executed_plan(day_folder_lines(spark, sf0001, "20240301"))
+    assert "StringStartsWith(path,logs/20240301/)" in plan
