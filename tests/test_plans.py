@@ -69,3 +69,10 @@ def test_day_folder_filter_reaches_the_scan(spark, sf0001):
 
     plan = executed_plan(day_folder_lines(spark, sf0001, "20240301"))
     assert "StringStartsWith(path,logs/20240301/)" in plan
+
+
+@pytest.mark.parametrize("job", [cells.wide_column_people_decode, cells.cell_latest_values],
+                         ids=["decode", "latest"])
+def test_cell_decoders_combine_before_shuffling(spark, sf0001, job):
+    plan = executed_plan(job(spark, sf0001))
+    assert "partial_max" in plan
