@@ -14,6 +14,8 @@ Subpackages:
 * ``plans`` - the end-to-end jobs over the visit log, text, people,
   employees, cells and terms.
 * ``streaming`` - incremental versions of the jobs on Structured Streaming.
+
+``python -m tallyflow`` runs a job from the command line (see ``cli``).
 """
 
 __version__ = "0.1.0"
