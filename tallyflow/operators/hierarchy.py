@@ -44,7 +44,9 @@ def chain_tops(links: DataFrame) -> DataFrame:
             .otherwise(F.lit(PENDING))
             .alias("kind"),
             F.when(~F.col("is_root"), F.col("parent")).alias("anc"),
-            F.when(~F.col("is_root") & F.col("parent").isNotNull(), F.lit(1).cast("bigint")).alias("dist"),
+            F.when(
+                ~F.col("is_root") & F.col("parent").isNotNull(), F.lit(1).cast("bigint")
+            ).alias("dist"),
             F.when(F.col("is_root"), F.lit(0).cast("bigint")).alias("depth"),
             F.when(F.col("is_root"), F.col("node")).alias("top"),
         )

@@ -141,7 +141,11 @@ def daily_pages_from_third_rank(
 
 
 def daily_top_pages_preview(
-    spark: SparkSession, data_dir: str, rows: int = 20, cities: Sequence[str] = DEFAULT_CITIES, n: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    rows: int = 20,
+    cities: Sequence[str] = DEFAULT_CITIES,
+    n: int = 3,
 ) -> DataFrame:
     """The first ``rows`` rows of :func:`daily_top_pages` in delivered order,
     numbered from 1 in ``position``. Only those rows leave the tasks: the

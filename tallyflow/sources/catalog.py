@@ -29,7 +29,9 @@ def create_table_like(spark: SparkSession, target: str, source: str) -> None:
     spark.sql(f"CREATE TABLE {target} LIKE {source}")
 
 
-def insert_by_name(spark: SparkSession, target: str, query: str, args: Mapping[str, object] | None = None) -> None:
+def insert_by_name(
+    spark: SparkSession, target: str, query: str, args: Mapping[str, object] | None = None
+) -> None:
     """Append the rows of ``query`` to ``target``, matching columns by name."""
     spark.sql(f"INSERT INTO {target} BY NAME {query}", args=dict(args or {}))
 

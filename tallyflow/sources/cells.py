@@ -67,7 +67,9 @@ def decode_profiles(
         & F.col("qualifier").isin(wanted)
     )
     aggregates = [
-        newest(F.col("value"), F.col("ts"), (F.col("family") == fam) & (F.col("qualifier") == qual)).alias(name)
+        newest(
+            F.col("value"), F.col("ts"), (F.col("family") == fam) & (F.col("qualifier") == qual)
+        ).alias(name)
         for name, (fam, qual) in columns.items()
     ]
     return relevant.groupBy("id").agg(*aggregates)

@@ -44,7 +44,9 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def stream_text_files(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_text_files(
+    spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Text files appearing under ``pattern`` (a folder or glob) as a stream
     of (``path``, ``value``) lines; each file is read whole in one batch."""
     reader = spark.readStream.format("text")
