@@ -17,7 +17,7 @@ from tallyflow.llm.pieces import SPACE, PieceVocabulary
 from tallyflow.llm.text import text_slices, worker_value
 
 #: Parts of texts whose counts a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class PieceCounter:
