@@ -25,7 +25,7 @@ from tallyflow.llm.pieces import SPACE, PieceVocabulary
 from tallyflow.llm.text import text_slices, worker_value
 
 #: Parts of texts whose pieces a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -176,7 +176,7 @@ def encode_pieces(docs: DataFrame, model: str, dropout: float = 0.1, variants: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_value(("codec", model, dropout, seed), lambda: PieceCodec(PieceVocabulary(model), dropout, seed))
-        for batch in text_slices(batches, max_bytes=16 << 20):
+        for batch in text_slices(batches, max_bytes=4 << 20):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             chosen = [xxhash.xxh64_intdigest(text, seed) % variants for text in texts]
             found = codec.encode(texts, chosen)
