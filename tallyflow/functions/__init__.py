@@ -1,49 +1 @@
 """Column expressions shared by the jobs. All of them compile to JVM code."""
-
-from tallyflow.functions.fields import (
-    compact_date,
-    composite_key,
-    day_first_date,
-    day_hour_from_name,
-    decimal_long,
-    field,
-    field_count,
-    file_name,
-    folder_segment,
-    key_part,
-    nth_field,
-    previous_day,
-    strict_iso_date,
-    tab_fields,
-)
-from tallyflow.functions.text import (
-    hash_bucket,
-    is_blank,
-    jvm_string_hash,
-    space_tokens,
-    utf16_length,
-    utf16_sort_key,
-)
-
-__all__ = [
-    "compact_date",
-    "composite_key",
-    "day_first_date",
-    "day_hour_from_name",
-    "decimal_long",
-    "field",
-    "field_count",
-    "file_name",
-    "folder_segment",
-    "hash_bucket",
-    "is_blank",
-    "jvm_string_hash",
-    "key_part",
-    "nth_field",
-    "previous_day",
-    "space_tokens",
-    "strict_iso_date",
-    "tab_fields",
-    "utf16_length",
-    "utf16_sort_key",
-]

@@ -47,13 +47,13 @@ def field(fields: Column | str, index: int) -> Column:
 def strict_iso_date(text: Column | str) -> Column:
     """A date only when the text is exactly a real calendar date yyyy-MM-dd."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t.try_cast("date"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), t.try_cast("date"))
 
 
 def decimal_long(text: Column | str) -> Column:
     """A decimal integer text (optional sign, digits only) as bigint, else null."""
     t = _col(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def day_first_date(text: Column | str) -> Column:
@@ -63,7 +63,7 @@ def day_first_date(text: Column | str) -> Column:
     names a day that does not exist (30-2-1999), gives null instead of failing.
     """
     t = _col(text)
-    pattern = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2}|[0-9]{4})$"
+    pattern = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2}|[0-9]{4})\z"
     day = F.regexp_extract(t, pattern, 1)
     month = F.regexp_extract(t, pattern, 2)
     year = F.regexp_extract(t, pattern, 3)
@@ -91,7 +91,7 @@ def day_hour_from_name(name: Column | str) -> tuple[Column, Column, Column]:
     n = _col(name)
     day = F.substring(n, 1, 8)
     hour = F.substring(n, 9, 2)
-    real_hour = hour.rlike(r"^([01][0-9]|2[0-3])$")
+    real_hour = hour.rlike(r"^([01][0-9]|2[0-3])\z")
     return day, hour, compact_date(day).isNotNull() & real_hour
 
 
@@ -99,7 +99,7 @@ def compact_date(text: Column | str) -> Column:
     """A date only when the text is exactly a real calendar date yyyyMMdd."""
     t = _col(text)
     iso = F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2))
-    return F.when(t.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
+    return F.when(t.rlike(r"^[0-9]{8}\z"), iso.try_cast("date"))
 
 
 def previous_day(as_of: dt.date | str) -> str:

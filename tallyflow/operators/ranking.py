@@ -39,8 +39,10 @@ def row_number_by_group(
     name: str = "rank",
     strategy: str = "window",
     partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
-    """Add ``name``: the 1-based row number within ``group`` by ``order``.
+    """Add ``name``: the 1-based row number within ``group`` by ``order``, as
+    ``kind`` (``bigint`` where a group may hold over 2^31 rows).
 
     ``order`` is a list of sort expressions (``F.desc("uv")``, ...). The
     ``range`` strategy needs every group and order expression to be a plain
@@ -50,7 +52,7 @@ def row_number_by_group(
         spec = Window.partitionBy(*_cols(group)).orderBy(*_cols(order))
         return df.withColumn(name, F.row_number().over(spec))
     if strategy == "range":
-        return _range_row_number(df, group, order, name, partitions)
+        return _range_row_number(df, group, order, name, partitions).withColumn(name, F.col(name).cast(kind))
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
@@ -120,5 +122,5 @@ def _range_row_number(
         on=[F.col(k).eqNullSafe(F.col("_o" + k)) for k in slice_keys],
         how="inner",
     )
-    numbered = (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).cast("int")
+    numbered = F.col("_pos") - F.col("_first") + F.col("_offset") + 1
     return joined.select(*[F.col(c) for c in df.columns], numbered.alias(name))

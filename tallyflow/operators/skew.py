@@ -7,41 +7,38 @@ matches are produced by several tasks. Results are exactly those of the
 plain join: salting only moves rows.
 
 Hot keys are found by one aggregation over the join key, which combines
-inside each task before the shuffle. At most ``max_keys`` of the largest are
-salted; the list travels in the plan as literals, so its size is bounded
-before it is sent.
+inside each task before the shuffle. There are at most as many as the table
+has rows divided by ``rows_per_task``, and all of them are salted.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_TASK = 1_000_000
-MAX_KEYS = 10_000
-MAX_SALTS = 1_024
 
 
 def heavy_keys(
-    df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK, max_keys: int = MAX_KEYS
+    df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
 ) -> dict:
-    """The non-null keys with more than ``rows_per_task`` rows, largest first,
-    mapped to their row counts (at most ``max_keys`` of them)."""
+    """The non-null keys with more than ``rows_per_task`` rows, mapped
+    to their row counts."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = counts.where(F.col("_n") > rows_per_task).orderBy(F.desc("_n")).limit(max_keys)
+    heavy = counts.where(F.col("_n") > rows_per_task)
     return {row[key]: row["_n"] for row in heavy.collect()}
 
 
-def _salt_counts(hot: dict, rows_per_task: int, key: str) -> Column:
-    """Number of salts of the row's key: 1 unless the key is hot."""
-    if not hot:
-        return F.lit(1)
-    pairs = []
-    for value, rows in hot.items():
-        pairs += [F.lit(value), F.lit(min(MAX_SALTS, math.ceil(rows / rows_per_task)))]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
+def _with_salts(df: DataFrame, key: str, hot: dict, rows_per_task: int) -> DataFrame:
+    """``df`` with ``_salts``, the number of salts of each row's key: 1 unless
+    the key is hot. The broadcast table has one row for each hot key, and each
+    of these holds more than ``rows_per_task`` rows."""
+    kind = df.schema[key].dataType.simpleString()
+    table = df.sparkSession.createDataFrame(
+        [(value, math.ceil(rows / rows_per_task)) for value, rows in hot.items()], f"`{key}` {kind}, _salts int")
+    return df.join(F.broadcast(table), key, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
 
 
 def salted_inner_join(
@@ -58,9 +55,10 @@ def salted_inner_join(
     so a recomputed task assigns the same salts to the same rows."""
     if not hot:
         return large.join(other, on=key, how="inner")
-    salts = _salt_counts(hot, rows_per_task, key)
-    spread = large.withColumn("_salt", F.floor(F.rand(seed) * salts).cast("int"))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts.cast("int") - 1)))
+    spread = _with_salts(large, key, hot, rows_per_task)
+    spread = spread.withColumn("_salt", F.floor(F.rand(seed) * F.col("_salts")).cast("int")).drop("_salts")
+    copied = _with_salts(other, key, hot, rows_per_task)
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return spread.join(copied, on=[key, "_salt"], how="inner").drop("_salt")
 
 

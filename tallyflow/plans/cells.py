@@ -28,11 +28,11 @@ def wide_column_people_decode(
     version winning per column, exposed to SQL as the temporary view
     ``view``. ``observation`` receives the numbers of cells read and of
     cells with undecodable keys; ``key_observation`` the number of row keys
-    decoded (``row_keys``). Both are filled while the result is computed.
+    read (``row_keys``), which without one are the query's observed metrics
+    ``row_keys_read``. Both are filled while the result is computed.
     """
-    decoded = decode_profiles(read_cells(spark, data_dir), observation=observation)
-    if key_observation is not None:
-        decoded = decoded.observe(key_observation, F.count(F.lit(1)).alias("row_keys"))
+    decoded = decode_profiles(read_cells(spark, data_dir), observation=observation,
+                              key_observation=key_observation or "row_keys_read")
     # SQL users read the view; the job returns the observed rows themselves,
     # since metrics are only collected for the DataFrame they were set on.
     decoded.createOrReplaceTempView(view)

@@ -12,7 +12,7 @@ profiles AS (
          arg_max(decode(value), ts) FILTER (WHERE family = 'info' AND qualifier = 'age') AS age,
          arg_max(decode(value), ts) FILTER (WHERE family = 'info' AND qualifier = 'name') AS name
   FROM cell_versions
-  WHERE {DECODED_ID} IS NOT NULL AND family = 'info' AND qualifier IN ('age', 'name')
+  WHERE {DECODED_ID} IS NOT NULL
   GROUP BY 1
 )"""
 

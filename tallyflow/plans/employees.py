@@ -16,6 +16,7 @@ from tallyflow.functions.fields import decimal_long
 from tallyflow.operators.hierarchy import chain_tops, subtree_counts
 from tallyflow.operators.joins import broadcast_if_small
 from tallyflow.operators.ranking import row_number_by_group
+from tallyflow.session import table_path
 from tallyflow.sources.delimited import type_employees
 from tallyflow.sources.tables import read_table
 
@@ -24,8 +25,13 @@ from tallyflow.sources.tables import read_table
 GRID_BROADCAST_LIMIT = 100_000
 
 
+EMPLOYEE_SCHEMA = (
+    "empno BIGINT, ename STRING, job STRING, mgr STRING, hiredate STRING, sal INT, comm STRING, deptno INT"
+)
+
+
 def read_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "employees")
+    return spark.read.schema(EMPLOYEE_SCHEMA).parquet(table_path(data_dir, "employees"))
 
 
 def read_departments(spark: SparkSession, data_dir: str) -> DataFrame:

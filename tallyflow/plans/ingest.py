@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 LOG_TABLE_COLUMNS = "value STRING, date STRING, hour STRING"
 DEFAULT_AS_OF = "2024-03-02"
-DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+STATIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 
 @dataclass
@@ -60,26 +60,27 @@ def create_log_table(spark: SparkSession, table: str, location: str | None = Non
 def load_hourly_files(spark: SparkSession, table: str, lines: DataFrame, day: str) -> LoadReport:
     """Load the accepted files among ``lines`` into ``table`` for folder ``day``.
 
-    One INSERT OVERWRITE with dynamic partitions replaces exactly the
-    (date, hour) partitions the files fill and leaves every other partition
-    untouched, so rerunning a day gives the same rows. The folder day is a
-    named parameter of the statement. Rows are rebalanced by (date, hour)
-    before writing, so a busy hour is split across tasks and a quiet one
-    does not get a file per task.
+    One INSERT OVERWRITE with the day fixed replaces exactly that day's
+    partitions: hours that are gone from the files disappear, and no other
+    day is touched. A file in the folder that is named for another day is
+    rejected like one without a valid name; rejected files are reported and
+    logged. The day is a named parameter of the statement. Rows are rebalanced
+    by hour before writing, so a busy hour is split across tasks and a quiet
+    one does not get a file per task.
     """
-    named = named_lines(lines)
+    named = named_lines(lines.where(F.split_part("path", F.lit("/"), F.lit(-2)) == day))
+    named = named.withColumn("accepted", F.col("accepted") & (F.col("date") == day))
     staged = unique_name("staged_log_lines")
     named.where("accepted").hint("rebalance", "date", "hour").createOrReplaceTempView(staged)
-    with session_conf(spark, DYNAMIC_OVERWRITE):
+    with session_conf(spark, STATIC_OVERWRITE):
         spark.sql(
-            f"INSERT OVERWRITE TABLE IDENTIFIER(:table) PARTITION (date, hour) "
-            f"SELECT value, date, hour FROM {staged} WHERE split_part(path, '/', -2) = :day",
+            f"INSERT OVERWRITE TABLE IDENTIFIER(:table) PARTITION (date = :day, hour) "
+            f"SELECT value, hour FROM {staged}",
             args={"table": table, "day": day},
         )
     spark.catalog.dropTempView(staged)
     rejected = named.where(~F.col("accepted")).select("path").distinct()
-    if log.isEnabledFor(logging.INFO):
-        log.info("loaded day %s into %s; rejected %d files", day, table, rejected.count())
+    log.warning("loaded day %s into %s; rejected %d files", day, table, rejected.count())
     return LoadReport(table, rejected, list_partitions(spark, table))
 
 

@@ -53,13 +53,14 @@ def teenage_people_copy(
     low: int = 16,
     high: int = 30,
     database: str | None = None,
-    show: bool = False,
+    show: bool = True,
 ) -> DataFrame:
     """Copy people aged strictly between ``low`` and ``high`` into a new table.
 
     Works in ``database`` (a fresh one by default): declares ``people`` over
     the input, creates ``teenage_people`` with the same schema (failing if it
-    exists) and inserts the selected rows matching columns by name.
+    exists), inserts the selected rows matching columns by name and prints the
+    first of them unless ``show`` is off.
     """
     db = database or run_database(spark, "people_copy")
     source, target = f"{db}.people", f"{db}.teenage_people"

@@ -114,10 +114,11 @@ def daily_top_pages(
     """For chosen cities, the top ``n`` pages per day by unique visitors,
     days ordered by the total UV of their kept pages.
 
-    The city list travels to every task once, inside the plan. Pass an
-    ``Observation`` to count parsed and skipped lines during the run.
+    The city list travels to every task once, inside the plan. Parsed and
+    skipped lines are counted during the run, for an ``Observation`` or, without
+    one, as the observed metrics ``visit_lines`` of the query.
     """
-    visits = read_visits(spark, data_dir, observation=observation)
+    visits = read_visits(spark, data_dir, observation=observation or "visit_lines")
     return rank_daily_pages(visits, cities, n, keep="top")
 
 

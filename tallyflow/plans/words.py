@@ -145,9 +145,9 @@ def sorted_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     hold the whole vocabulary."""
     words = distinct_words(read_lines(spark, data_dir)).withColumn("_key", utf16_sort_key("word"))
     numbered = row_number_by_group(
-        words, F.lit(0), [F.asc("_key")], name="position", strategy="range"
+        words, F.lit(0), [F.asc("_key")], name="position", strategy="range", kind="bigint"
     )
-    return numbered.select(F.col("position").cast("bigint").alias("position"), "word").orderBy(
+    return numbered.select("position", "word").orderBy(
         "position"
     )
 

@@ -30,49 +30,35 @@ def decoded_id(row_key: Column | str = "row_key") -> Column:
     return decimal_long(F.trim(key.cast("string")))
 
 
-def newest(value: Column, ts: Column, when: Column) -> Column:
-    """Aggregate: the ``value`` of the greatest ``ts`` among rows where ``when``."""
-    return F.max(F.when(when, F.struct(ts.alias("ts"), value.alias("v"))))["v"]
-
-
 def decode_profiles(
     cells: DataFrame,
     columns: Mapping[str, tuple[str, str]] = PERSON_CELLS,
-    observation: Observation | None = None,
+    observation: Observation | str | None = None,
+    key_observation: Observation | str | None = None,
 ) -> DataFrame:
     """One row per decoded id with the newest text value of each declared cell.
 
     Keys that are not decimal integers are dropped; keys differing only in
-    surrounding blanks give one id. A missing cell gives null. When an
-    ``Observation`` is given it records the number of cells read and of
-    cells whose key could not be decoded.
+    surrounding blanks give one id. An id whose key has other cells only has a
+    row too; a missing cell gives null. ``observation`` records the number of
+    cells read and of cells whose key could not be decoded, ``key_observation``
+    the number of row keys read.
     """
-    wanted = [c for pair in columns.values() for c in pair]
-    typed = cells.select(
-        decoded_id().alias("id"),
-        "family",
-        "qualifier",
-        "ts",
-        F.col("value").cast("string").alias("value"),
-    )
     if observation is not None:
-        typed = typed.observe(
+        cells = cells.observe(
             observation,
             F.count(F.lit(1)).alias("cells"),
-            F.count_if(F.col("id").isNull()).alias("undecodable_cells"),
+            F.count_if(decoded_id().isNull()).alias("undecodable_cells"),
         )
-    relevant = typed.where(
-        F.col("id").isNotNull()
-        & F.col("family").isin(wanted)
-        & F.col("qualifier").isin(wanted)
-    )
-    aggregates = [
-        newest(
-            F.col("value"), F.col("ts"), (F.col("family") == fam) & (F.col("qualifier") == qual)
-        ).alias(name)
+    text = F.struct("ts", F.col("value").cast("string").alias("v"))
+    keys = cells.groupBy("row_key").agg(*[
+        F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == qual), text)).alias(name)
         for name, (fam, qual) in columns.items()
-    ]
-    return relevant.groupBy("id").agg(*aggregates)
+    ])
+    if key_observation is not None:
+        keys = keys.observe(key_observation, F.count(F.lit(1)).alias("row_keys"))
+    decoded = keys.withColumn("_id", decoded_id()).where(F.col("_id").isNotNull())
+    return decoded.groupBy(F.col("_id").alias("id")).agg(*[F.max(name)["v"].alias(name) for name in columns])
 
 
 def latest_cell_values(cells: DataFrame) -> DataFrame:

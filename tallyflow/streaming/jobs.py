@@ -19,7 +19,7 @@ from tallyflow.functions.text import space_tokens
 from tallyflow.operators.filters import filter_allow_list
 from tallyflow.plans.ingest import LOG_TABLE_COLUMNS, named_lines
 from tallyflow.plans.visitors import DEFAULT_CITIES, rank_daily_uv
-from tallyflow.session import new_run_dir
+from tallyflow.session import new_run_dir, table_path
 from tallyflow.sources.files import read_partitioned_text_columns
 from tallyflow.sources.visits import parse_visit_lines
 from tallyflow.streaming.changelog import latest_values, publish_updates, run_to_end
@@ -29,19 +29,21 @@ VISIT_LINE_SCHEMA = "path STRING, value STRING"
 
 
 def stream_table(
-    spark: SparkSession, folder: str, schema: str, name_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream of rows.
-
-    ``name_pattern`` restricts the files by name (a glob such as
-    ``text_lines*.parquet``)."""
+    """Parquet files that arrive under ``path`` (a folder or glob) as a stream of rows."""
     reader = spark.readStream.schema(schema)
-    if name_pattern:
-        reader = reader.option("pathGlobFilter", name_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, schema: str, max_files_per_trigger: int | None
+) -> DataFrame:
+    """The table ``name`` of a data folder as a stream. A stream source takes
+    a folder or a glob; the glob also fits a table that is a single file."""
+    return stream_table(spark, f"{table_path(data_dir, name)}*", schema, max_files_per_trigger)
 
 
 def stream_text_files(
@@ -105,12 +107,10 @@ def ingest_log_stream(
     folder partitioned by date and hour, each input file exactly once, and
     return the folder's rows. The file sink records committed batches in
     its own log, so a restart never writes a batch twice."""
-    # Clustering by (date, hour) gives each partition folder one new file per
-    # micro-batch instead of one per task.
-    accepted = (
-        named_lines(source).where("accepted").select("value", "date", "hour")
-        .repartition("date", "hour")
-    )
+    # Clustering gives each partition folder one new file per source file
+    # instead of one per task; a busy hour is split by source file.
+    named = named_lines(source).where("accepted").repartition("date", "hour", "path")
+    accepted = named.select("value", "date", "hour")
     query = (
         accepted.writeStream.format("parquet")
         .partitionBy("date", "hour")
@@ -125,25 +125,35 @@ def ingest_log_stream(
 # ---------------------------------------------------------------- jobs
 
 
-def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running word counts over ``text_lines`` read as a stream."""
-    source = stream_table(spark, data_dir, TEXT_LINE_SCHEMA, "text_lines.parquet")
-    run_dir = new_run_dir(spark, "stream-word-count")
+def streaming_word_count(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Running word counts over ``text_lines`` read as a stream.
+
+    A later call with the same ``run_dir`` (a fresh folder by default) goes on
+    where the last one stopped."""
+    source = stream_input(spark, data_dir, "text_lines", TEXT_LINE_SCHEMA, files_per_batch)
+    run_dir = run_dir or new_run_dir(spark, "stream-word-count")
     return run_word_count(spark, source, f"{run_dir}/out", f"{run_dir}/checkpoint")
 
 
-def streaming_daily_page_uv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact UV per (date, page) maintained over ``visit_lines`` as a stream."""
-    source = stream_table(spark, data_dir, VISIT_LINE_SCHEMA, "visit_lines.parquet")
-    run_dir = new_run_dir(spark, "stream-page-uv")
+def streaming_daily_page_uv(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Exact UV per (date, page) maintained over ``visit_lines`` as a stream;
+    see :func:`streaming_word_count` for ``run_dir``."""
+    source = stream_input(spark, data_dir, "visit_lines", VISIT_LINE_SCHEMA, files_per_batch)
+    run_dir = run_dir or new_run_dir(spark, "stream-page-uv")
     return run_page_visitors(spark, source, f"{run_dir}/out", f"{run_dir}/checkpoint")
 
 
 def streaming_daily_top_pages(
-    spark: SparkSession, data_dir: str, cities: Sequence[str] = DEFAULT_CITIES, n: int = 3
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = DEFAULT_CITIES, n: int = 3,
+    run_dir: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Daily top pages for ``cities`` maintained over ``visit_lines`` as a stream."""
-    source = stream_table(spark, data_dir, VISIT_LINE_SCHEMA, "visit_lines.parquet")
-    run_dir = new_run_dir(spark, "stream-top-pages")
+    """Daily top pages for ``cities`` maintained over ``visit_lines`` as a
+    stream; see :func:`streaming_word_count` for ``run_dir``."""
+    source = stream_input(spark, data_dir, "visit_lines", VISIT_LINE_SCHEMA, files_per_batch)
+    run_dir = run_dir or new_run_dir(spark, "stream-top-pages")
     uv = run_page_visitors(spark, source, f"{run_dir}/out", f"{run_dir}/checkpoint", cities)
     return rank_daily_uv(uv, n)

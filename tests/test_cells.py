@@ -54,3 +54,16 @@ def test_people_merge_is_idempotent(spark, sf0001):
     assert once == twice
     people = spark.read.parquet(f"{sf0001}/people.parquet")
     assert len(once) >= people.count()
+
+
+def test_ids_with_other_cells_only_and_padded_keys(spark):
+    from pyspark.sql import Observation
+
+    # Cells made up for the test: 5 has an e-mail only, 6 is written in two ways.
+    cells = spark.createDataFrame(
+        [(b"5", "info", "email", 1, b"a@example.com"), (b"6", "info", "name", 1, b"Old"), (b" 6", "info", "name", 2, b"New")],
+        "row_key binary, family string, qualifier string, ts bigint, value binary")
+    keys = Observation("keys")
+    got = {r.id: (r.age, r.name) for r in decode_profiles(cells, key_observation=keys).collect()}
+    assert got == {5: (None, None), 6: (None, "New")}
+    assert keys.get == {"row_keys": 3}

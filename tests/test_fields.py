@@ -60,3 +60,12 @@ def test_decimal_long_and_previous_day(spark):
     assert [r.n for r in df.select(decimal_long("s").alias("n")).collect()] == [42, -7, None, None, None, None]
     assert previous_day("2024-03-02") == "20240301"
     assert previous_day(dt.date(2024, 3, 1)) == "20240229"
+
+
+def test_a_line_break_after_a_date_or_number_is_not_accepted(spark):
+    from tallyflow.functions.fields import compact_date, decimal_long, strict_iso_date
+
+    for end, accepted in (("", True), ("\n", False), ("\r", False)):
+        rows = spark.createDataFrame([("2031-05-04" + end, "17" + end, "20310504" + end)], "a string, b string, c string")
+        got = rows.select(strict_iso_date("a"), decimal_long("b"), compact_date("c")).first()
+        assert [value is not None for value in got] == [accepted] * 3

@@ -95,13 +95,13 @@ def test_employee_text_file(spark):
     os.makedirs(path)
     # Employee records made up for the test, with NULL markers and a bad date.
     with open(os.path.join(path, "emp.txt"), "w") as out:
-        out.write("7369\tSMITH\tCLERK\t7902\t17-12-1980\t800\tNULL\t20\n")
-        out.write("7839\tKING\tPRESIDENT\tNULL\t13-7-87\t5000\t0\t10\n")
-        out.write("7000\tODD\tCLERK\t7902\t30-2-1999\t100\tNULL\t\n")
+        out.write("4101\tVOSS\tPORTER\t4188\t3-11-1994\t1350\tNULL\t31\n")
+        out.write("4188\tHALE\tWARDEN\tNULL\t21-2-79\t6200\t0\t12\n")
+        out.write("4190\tPIKE\tPORTER\t4188\t31-4-2001\t900\tNULL\t\n")
     got = {r.empno: r for r in read_employees_text(spark, path).collect()}
-    assert got[7369].mgr == 7902 and got[7369].comm is None
-    assert got[7839].mgr is None and got[7839].comm == 0 and str(got[7839].hiredate) == "1987-07-13"
-    assert got[7000].hiredate is None and got[7000].deptno is None
+    assert got[4101].mgr == 4188 and got[4101].comm is None
+    assert got[4188].mgr is None and got[4188].comm == 0 and str(got[4188].hiredate) == "1979-02-21"
+    assert got[4190].hiredate is None and got[4190].deptno is None
 
 
 def hourly_lines(spark):
@@ -164,3 +164,18 @@ def test_delimited_table_redeclared_but_managed_tables_kept(spark, people_df):
     with pytest.raises(ValueError):
         create_delimited_table(spark, "people_managed_copy", PEOPLE_SCHEMA, fresh("other"))
     assert spark.table("people_managed_copy").count() == len(PEOPLE)
+
+
+def test_hourly_load_replaces_its_own_day_only(spark):
+    db = run_database(spark, "ingest_days")
+    table = f"{db}.logs"
+    with current_database(spark, db):
+        create_log_table(spark, "logs")
+    # Log lines made up for the test; the last file is named for the day before its folder.
+    first = [("logs/20240301/2024030107_a.log", "kept"), ("logs/20240302/2024030205_a.log", "gone later")]
+    second = [("logs/20240302/2024030206_a.log", "new"), ("logs/20240302/2024030107_late.log", "misnamed")]
+    schema = "path string, value string"
+    for day, rows in (("20240301", first), ("20240302", first), ("20240302", second)):
+        report = load_hourly_files(spark, table, spark.createDataFrame(rows, schema), day)
+    assert sorted(map(tuple, spark.table(table).collect())) == [("kept", "20240301", "07"), ("new", "20240302", "06")]
+    assert [r.path for r in report.rejected_files.collect()] == ["logs/20240302/2024030107_late.log"]

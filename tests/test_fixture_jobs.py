@@ -13,53 +13,51 @@ from tallyflow.sources.visits import parse_visit_lines
 
 # Visits made up for the test: (date, page, city, last octets of the addresses).
 VISITS = [
-    ("2016-09-30", "dianqi", "beijing", [11, 11, 11, 11, 15, 16]),
-    ("2016-09-30", "shouji", "beijing", [12, 13]),
-    ("2016-09-30", "tushu", "beijing", [11, 11, 12, 12]),
-    ("2016-09-30", "shipin", "beijing", [14]),
-    ("2016-09-29", "dianqi", "beijing", [19, 111]),
-    ("2016-09-29", "shipin", "beijing", [112, 113]),
-    ("2016-09-29", "tushu", "beijing", [13, 15]),
-    ("2016-09-29", "shouji", "beijing", [114]),
-    ("2016-09-29", "tushu", "shanghai", [14]),
+    ("2031-05-04", "maps", "fenwick", [1, 2, 3, 4]),
+    ("2031-05-04", "tides", "fenwick", [1, 1, 5]),
+    ("2031-05-04", "recipes", "fenwick", [6, 7]),
+    ("2031-05-04", "tools", "fenwick", [8]),
+    ("2031-05-04", "letters", "fenwick", [9]),
+    ("2031-05-05", "tools", "fenwick", [2, 2, 2]),
+    ("2031-05-05", "tides", "fenwick", [10, 11, 12]),
+    ("2031-05-05", "maps", "fenwick", [13, 14, 14]),
+    ("2031-05-05", "maps", "oldport", [20]),
 ]
 
 
 @pytest.fixture(scope="module")
 def visit_lines(spark):
     rows = [
-        ("log.txt", f"192.168.1.{ip}\t{date}\t{page}\t{city}")
+        ("log.txt", f"203.0.113.{ip}\t{date}\t{page}\t{city}")
         for date, page, city, ips in VISITS for ip in ips
     ]
     # Deliberately broken lines, made up for the test: too few fields, an empty
     # line, extra fields, a page with _ and ,.
     rows += [
-        ("log.txt", "192.168.1.1\t2016-09-30\tdianqi"),
+        ("log.txt", "203.0.113.1\t2031-05-04\tmaps"),
         ("log.txt", ""),
-        ("log.txt", "192.168.1.99\t2016-09-28\tbook_s,1\tbeijing\textra"),
+        ("log.txt", "203.0.113.99\t2031-05-06\ta_b,c\tfenwick\textra"),
     ]
     return spark.createDataFrame(rows, "path string, value string")
 
 
 def test_top_three_pages_per_day(spark, visit_lines):
     seen = Observation("parse")
-    ranked = rank_daily_pages(parse_visit_lines(visit_lines, observation=seen), ["beijing"], 3)
+    ranked = rank_daily_pages(parse_visit_lines(visit_lines, observation=seen), ["fenwick"], 3)
     got = [tuple(r) for r in ranked.collect()]
     assert got == [
-        ("2016-09-30", "dianqi", 3, 1, 7), ("2016-09-30", "shouji", 2, 2, 7),
-        ("2016-09-30", "tushu", 2, 3, 7),
-        ("2016-09-29", "dianqi", 2, 1, 6), ("2016-09-29", "shipin", 2, 2, 6),
-        ("2016-09-29", "tushu", 2, 3, 6),
-        ("2016-09-28", "book_s,1", 1, 1, 1),
+        ("2031-05-04", "maps", 4, 1, 8), ("2031-05-04", "recipes", 2, 2, 8), ("2031-05-04", "tides", 2, 3, 8),
+        ("2031-05-05", "tides", 3, 1, 6), ("2031-05-05", "maps", 2, 2, 6), ("2031-05-05", "tools", 1, 3, 6),
+        ("2031-05-06", "a_b,c", 1, 1, 1),
     ]
     assert seen.get == {"lines": 24, "parsed": 22, "skipped": 2}
 
 
 def test_pages_from_third_rank(spark, visit_lines):
-    ranked = rank_daily_pages(parse_visit_lines(visit_lines), ["beijing"], 3, keep="from")
+    ranked = rank_daily_pages(parse_visit_lines(visit_lines), ["fenwick"], 3, keep="from")
     assert [tuple(r) for r in ranked.collect()] == [
-        ("2016-09-29", "tushu", 2, 3, 3), ("2016-09-29", "shouji", 1, 4, 3),
-        ("2016-09-30", "tushu", 2, 3, 3), ("2016-09-30", "shipin", 1, 4, 3),
+        ("2031-05-04", "tides", 2, 3, 4), ("2031-05-04", "letters", 1, 4, 4), ("2031-05-04", "tools", 1, 5, 4),
+        ("2031-05-05", "tools", 1, 3, 1),
     ]
 
 
@@ -68,41 +66,41 @@ def test_empty_city_list_gives_no_rows(spark, visit_lines):
 
 
 # People made up for the test.
-PEOPLE = [(1, "tom", "America", 22), (2, "jack", "America", 33), (3, "john", "America", 17),
-          (4, "snow", "America", 78), (5, "Sansha", "Canada", 2), (6, "Blun", "America", 10)]
+PEOPLE = [(11, "Ilse", "Norway", 41), (12, "Bram", "Norway", 9), (13, "Oda", "Peru", 35), (14, "Kofi", "Peru", 35),
+          (15, "Mei", "Peru", 60), (16, "Ravi", "Chad", 24), (17, "Una", "Norway", 52)]
 
 
 @pytest.mark.parametrize("strategy", ["window", "range"])
-def test_row_number_by_address_matches_recorded_output(spark, strategy):
+def test_row_number_by_address(spark, strategy):
     people = spark.createDataFrame(PEOPLE, "id bigint, name string, address string, age int")
     ranked = row_number_by_group(people, "address", [F.desc("age"), F.asc("id")], "rank", strategy)
     got = {r.id: r.rank for r in ranked.collect()}
-    assert got == {1: 3, 2: 2, 3: 4, 4: 1, 5: 1, 6: 5}
+    assert got == {11: 2, 12: 3, 13: 2, 14: 3, 15: 1, 16: 1, 17: 1}
 
 
 def test_null_as_zero_mean(spark):
     register_null_as_zero_mean(spark, "my_avg")
     base = spark.createDataFrame(PEOPLE, "id bigint, name string, address string, age int")
-    assert base.agg(NULL_AS_ZERO_MEAN("age")).first()[0] == 27.0
-    with_null = base.unionByName(spark.createDataFrame([(7, "x", None, None)], base.schema))
-    assert with_null.agg(NULL_AS_ZERO_MEAN("age")).first()[0] == pytest.approx(162 / 7)
+    assert base.agg(NULL_AS_ZERO_MEAN("age")).first()[0] == pytest.approx(256 / 7)
+    with_null = base.unionByName(spark.createDataFrame([(70, "x", None, None)], base.schema))
+    assert with_null.agg(NULL_AS_ZERO_MEAN("age")).first()[0] == 32.0
     assert base.where("id < 0").agg(NULL_AS_ZERO_MEAN("age")).first()[0] == 0.0
     with_null.createOrReplaceTempView("fixture_people")
-    assert spark.sql("SELECT my_avg(age) FROM fixture_people").first()[0] == pytest.approx(162 / 7)
+    assert spark.sql("SELECT my_avg(age) FROM fixture_people").first()[0] == 32.0
 
 
 def test_sql_length_function(spark):
     register_utf16_length(spark, "str_len")
-    people = spark.createDataFrame(PEOPLE + [(8, "y", None, 1), (9, "z", "", 1), (10, "e", "é😀", 1)],
+    people = spark.createDataFrame(PEOPLE + [(80, "y", None, 1), (90, "z", "", 1), (100, "e", "é😀", 1)],
                                    "id bigint, name string, address string, age int")
     people.createOrReplaceTempView("fixture_people_len")
     got = dict(spark.sql("SELECT address, str_len(address) FROM fixture_people_len").collect())
-    assert got == {"America": 7, "Canada": 6, None: 0, "": 0, "é😀": 3}
+    assert got == {"Norway": 6, "Peru": 4, "Chad": 4, None: 0, "": 0, "é😀": 3}
 
 
 # Keyed pairs made up for the test: repeated keys and one unmatched key per side.
-LEFT = [("c", 3), ("java", 1), ("java", 111), ("python", 100), ("scala", 2), ("swift", 100)]
-RIGHT = [("c", "b"), ("java", "a"), ("python", "d"), ("python", "d"), ("python", "e"), ("scala", "c"), ("sql", "e")]
+LEFT = [("oak", 4), ("elm", 7), ("elm", 9), ("ash", 1), ("fir", 3), ("fir", 3)]
+RIGHT = [("elm", "k"), ("elm", "m"), ("oak", "t"), ("yew", "r"), ("ash", "s"), ("ash", "s")]
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +109,7 @@ def pairs(spark):
             spark.createDataFrame(RIGHT, "key string, w string"))
 
 
-@pytest.mark.parametrize("how,rows", [("inner", 7), ("left", 8), ("right", 8), ("full", 9)])
+@pytest.mark.parametrize("how,rows", [("inner", 7), ("left", 9), ("right", 8), ("full", 10)])
 def test_join_row_counts(pairs, how, rows):
     assert keyed_join(*pairs, "key", how).count() == rows
 
@@ -128,8 +126,7 @@ def test_full_join_keeps_unmatched_sides_once(spark):
 def test_cogroup(spark, pairs):
     got = {r.key: (r.vs, r.ws) for r in cogroup(*pairs, "key", "v", "w", "vs", "ws").collect()}
     assert got == {
-        "c": ([3], ["b"]), "java": ([1, 111], ["a"]), "python": ([100], ["d", "d", "e"]),
-        "scala": ([2], ["c"]), "sql": ([], ["e"]), "swift": ([100], []),
+        "oak": ([4], ["t"]), "elm": ([7, 9], ["k", "m"]), "ash": ([1], ["s", "s"]), "fir": ([3, 3], []), "yew": ([], ["r"]),
     }
 
 
@@ -149,8 +146,8 @@ def test_cogroup_expands_to_inner_join(spark, pairs):
 
 
 def test_intersect_and_union(spark):
-    a = spark.createDataFrame([("Hello",), ("x",), ("x",), (None,)], "s string")
-    b = spark.createDataFrame([("x",), ("Basics",), (None,)], "s string")
+    a = spark.createDataFrame([("fern",), ("x",), ("x",), (None,)], "s string")
+    b = spark.createDataFrame([("x",), ("moss",), (None,)], "s string")
     assert sorted(map(tuple, intersect_distinct(a, b).collect()), key=repr) == sorted([(None,), ("x",)], key=repr)
     assert union_all([a, a]).count() == 8
 
@@ -158,10 +155,10 @@ def test_intersect_and_union(spark):
 def test_page_lists_round_trip(spark, visit_lines):
     from tallyflow.operators.grouping import group_total_with_items, ungroup
 
-    ranked = rank_daily_pages(parse_visit_lines(visit_lines), ["beijing"], 3)
+    ranked = rank_daily_pages(parse_visit_lines(visit_lines), ["fenwick"], 3)
     packed = group_total_with_items(ranked, "date", "uv", ["page", "uv"], "rank", "total_uv", "pages")
     got = {r.date: (r.total_uv, [(p.page, p.uv) for p in r.pages]) for r in packed.collect()}
-    assert got["2016-09-30"] == (7, [("dianqi", 3), ("shouji", 2), ("tushu", 2)])
+    assert got["2031-05-04"] == (8, [("maps", 4), ("recipes", 2), ("tides", 2)])
     flat = ungroup(packed, ["date"], "pages")
     assert sorted(map(tuple, flat.collect())) == sorted((r.date, r.page, r.uv) for r in ranked.collect())
 
@@ -178,9 +175,9 @@ def test_record_schema_and_apply_schema(spark):
         name: str | None
         age: int | None
 
-    df = records_frame(spark, [Person(1, "tom", 22), Person(2, None, None)], Person)
+    df = records_frame(spark, [Person(1, "Lena", 31), Person(2, None, None)], Person)
     assert record_schema(Person).simpleString() == "struct<id:bigint,name:string,age:bigint>"
-    assert [tuple(r) for r in df.collect()] == [(1, "tom", 22), (2, None, None)]
+    assert [tuple(r) for r in df.collect()] == [(1, "Lena", 31), (2, None, None)]
     raw = spark.createDataFrame([("1", "x", "22"), ("2", "y", "n/a")], "a string, b string, c string")
     typed = apply_schema(raw, "id INT, name STRING, age INT", strict=False)
     assert [tuple(r) for r in typed.collect()] == [(1, "x", 22), (2, "y", None)]
@@ -231,10 +228,10 @@ def test_long_allow_lists_use_a_broadcast_table(spark, visit_lines):
     from tallyflow.sources.catalog import preview_rows
 
     visits = parse_visit_lines(visit_lines)
-    cities = ["beijing"] + [f"city{i}" for i in range(LITERAL_LIST_LIMIT + 5)]
+    cities = ["fenwick"] + [f"city{i}" for i in range(LITERAL_LIST_LIMIT + 5)]
     long_list = filter_allow_list(visits, "city", cities)
     assert "BroadcastHashJoin" in long_list._jdf.queryExecution().executedPlan().toString()
-    short_list = filter_allow_list(visits, "city", ["beijing"])
+    short_list = filter_allow_list(visits, "city", ["fenwick"])
     assert sorted(map(tuple, long_list.collect())) == sorted(map(tuple, short_list.collect()))
     assert preview_rows(short_list, 5).count() == 5
 

@@ -108,3 +108,16 @@ def test_change_log_keeps_the_newest_value_of_null_keys(spark):
     got = sorted(map(tuple, latest_values(spark, out, ["word"], ["count"], "word STRING, count BIGINT").collect()),
                  key=repr)
     assert got == sorted([(None, 3), ("a", 5)], key=repr)
+
+
+def test_stream_reads_a_table_of_several_files_and_resumes(spark, tmp_path):
+    from tallyflow.streaming.jobs import streaming_word_count
+
+    table = str(tmp_path / "text_lines.parquet")
+    rows = [("a.txt", i, f"w{i % 3} x") for i in range(30)]
+    spark.createDataFrame(rows, TEXT_LINE_SCHEMA).repartition(3).write.parquet(table)
+    run_dir = str(tmp_path / "run")
+    got = dict(map(tuple, streaming_word_count(spark, str(tmp_path), run_dir, files_per_batch=1).collect()))
+    assert got == {"w0": 10, "w1": 10, "w2": 10, "x": 30}
+    spark.createDataFrame([("b.txt", 1, "x")], TEXT_LINE_SCHEMA).write.mode("append").parquet(table)
+    assert dict(map(tuple, streaming_word_count(spark, str(tmp_path), run_dir).collect()))["x"] == 31
