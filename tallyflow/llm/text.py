@@ -31,7 +31,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     later steps neither repeat its work nor depend on the executors that did it."""
     spark = df.sparkSession
     path = new_run_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
