@@ -91,7 +91,7 @@ def landing(chances: list[float], sizes: list[float], left: list[int], wanted: f
 def _balance(seed: int):
     def balance(group: pd.DataFrame) -> pd.DataFrame:
         # Large documents first: those left undecided are then small.
-        group = group.sort_values(["size", "row"], ascending=[False, True], ignore_index=True)
+        group = group.sort_values(["size", "tie", "row"], ascending=[False, True, True], ignore_index=True)
         chances, sizes = group["chance"].tolist(), group["size"].astype(float).tolist()
         rng = random.Random(f"{seed} {group['place'][0]} {group['bucket'][0]} {group['buckets'][0]}")
         wanted = sum(chance * size for chance, size in zip(chances, sizes))
@@ -132,9 +132,10 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rows = rows.withColumn("copies", F.floor(rate + EPSILON)).withColumn("chance", F.greatest(rate - F.col("copies"), F.lit(0.0)))
 
-    fields = "row bigint, place int, size bigint, chance double, bucket bigint, buckets bigint"
+    fields = "row bigint, tie bigint, place int, size bigint, chance double, bucket bigint, buckets bigint"
     open_rows = rows.where(F.col("chance") > EPSILON).select(
-        "row", "place", "size", "chance", F.pmod(F.xxhash64("id", "size"), "buckets").alias("bucket"), "buckets")
+        "row", F.xxhash64("id").alias("tie"), "place", "size", "chance",
+        F.pmod(F.xxhash64("id", "size"), "buckets").alias("bucket"), "buckets")
     picked, most_buckets = [], max((t[4] for t in table), default=0)
     while most_buckets:
         moved = stored(open_rows.groupBy("place", "bucket").applyInPandas(_balance(seed), fields), "mix-round")

@@ -91,7 +91,7 @@ def quality_rules(
     min_compared_words: int = 60,
     max_repeat_percent: int = 30,
     max_class_distance: float = 0.25,
-    max_word_distance: float = 0.4,
+    max_both: tuple[float, float] = (0.14, 0.28),
 ) -> DataFrame:
     """Repetition counts and a keep/reject verdict for every row of ``docs``.
 
@@ -100,9 +100,10 @@ def quality_rules(
     document fails the base rules with fewer than ``min_words`` words or with
     more than ``max_repeat_percent`` percent of its words in repeated windows.
     Of the others, those with at least ``min_compared_words`` words are
-    rejected when their mix of character classes or of common words is further
-    from that of their language (its mean over documents of that length) than
-    allowed; shorter ones say too little and are kept. The ``max_languages``
+    rejected when their mix of character classes is further than
+    ``max_class_distance`` from that of their language (its mean over documents
+    of that length), or when this and their mix of common words are both
+    further than ``max_both``; shorter ones say too little and are kept. The ``max_languages``
     languages with the most documents have a reference each; all others, a
     null language included, share one. Null text counts as empty, repeated
     rows each get a row, and further columns of ``docs`` are not read.
@@ -164,6 +165,6 @@ def quality_rules(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.when(long_enough, jensen_shannon_distance(F.col("class_mix"), F.col("class_ref"))).alias("class_distance"),
         F.when(long_enough, jensen_shannon_distance(F.col("word_mix"), F.col("word_ref"))).alias("word_distance"))
-    near = (F.coalesce(F.col("class_distance"), F.lit(0.0)) <= max_class_distance) & (
-        F.coalesce(F.col("word_distance"), F.lit(0.0)) <= max_word_distance)
+    classes, words = (F.coalesce(c, F.lit(0.0)) for c in ("class_distance", "word_distance"))
+    near = (classes <= max_class_distance) & ((classes <= max_both[0]) | (words <= max_both[1]))
     return compared.select(F.col("id").alias(id_column), *compared.columns[1:], (~F.col("base_failed") & near).alias("kept"))
