@@ -31,7 +31,7 @@ INDEX = "file string, offset bigint, length bigint, n_tokens bigint, before bigi
 #: How the word-end BPE vocabulary cuts lower-case text into pieces.
 PIECES = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
 #: Words and pieces whose ids a worker remembers.
-REMEMBERED = 100_000
+REMEMBERED = 160_000
 
 
 class WordEncoder:
