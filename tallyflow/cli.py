@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.plans import cells, employees, ingest, layout, people, terms, visitors, words
+from tallyflow.plans import cells, employees, ingest, layout, log_reports, people, terms, text_reports, visitors, words
 from tallyflow.session import build_session
 from tallyflow.streaming import jobs as streaming
 
@@ -25,7 +25,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def available_jobs() -> dict[str, Job]:
     """Every job that takes only a session and a data folder, by name."""
-    modules = (visitors, words, terms, people, cells, employees, ingest, layout, streaming)
+    modules = (visitors, log_reports, words, text_reports, terms, people, cells, employees, ingest, layout, streaming)
     names = {
         visitors: [
             "daily_top_pages", "daily_pages_from_third_rank", "daily_top_pages_preview",
@@ -35,15 +35,20 @@ def available_jobs() -> dict[str, Job]:
             "top_visitors", "visitor_first_last_day", "late_visit_lines", "visit_line_quality",
             "page_rank_day_over_day", "distinct_visit_lines", "visit_line_sample",
         ],
+        log_reports: [
+            "host_log_completeness", "visitor_sessions", "visitor_retention", "nightly_visitor_refresh",
+            "visit_typed_load", "visit_page_sketches", "daily_top_page_detail",
+        ],
+        text_reports: ["watched_word_report", "file_keywords"],
         words: [
             "word_count", "word_count_non_blank", "line_tokens", "lines_containing",
             "token_bucket_sort", "cached_line_stats", "per_partition_tokens", "sorted_vocabulary",
-            "words_by_length", "word_count_by_file", "top_words", "word_document_frequency",
+            "words_by_length", "words_in_length_order", "word_count_by_file", "top_words", "word_document_frequency",
             "distinct_words_per_file_approx", "partition_line_counts", "visit_and_text_lines_union",
         ],
         terms: [
             "term_score_owner_join", "term_score_owner_left_join", "term_score_owner_right_join",
-            "term_score_owner_full_join", "term_cogroup", "term_score_totals", "common_terms",
+            "term_score_owner_full_join", "term_cogroup", "term_values", "term_score_totals", "common_terms",
             "word_count_with_scores",
         ],
         people: [
@@ -51,7 +56,7 @@ def available_jobs() -> dict[str, Job]:
             "people_age_row_number", "mean_age_by_address", "people_save_and_load",
             "age_percentiles_by_address",
         ],
-        cells: ["wide_column_people_decode", "cell_latest_values", "people_merge_from_cells"],
+        cells: ["wide_column_people_decode", "cell_latest_values", "people_merge_from_cells", "people_profile_history"],
         employees: [
             "employee_typed_scan", "department_headcount", "employees_unknown_department",
             "employee_salary_by_department", "employee_rank_in_department",

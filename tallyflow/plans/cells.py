@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.fields import decimal_long
 from tallyflow.session import new_run_dir, run_database
-from tallyflow.sources.cells import decode_profiles, latest_cell_values
+from tallyflow.sources.cells import decode_profiles, decoded_id, latest_cell_values
 from tallyflow.sources.tables import read_table
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -90,3 +90,20 @@ def people_merge_from_cells(
     for _ in range(runs):
         upsert_people_table(spark, table, profiles)
     return spark.table(table).select("id", "name", "address", "age")
+
+
+def people_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's periods of unchanged name and age, from the versions of
+    their profile cells. The newest value counts from its ``ts`` on; of several
+    values at one ``ts`` the greatest counts. A repeated value starts no period."""
+    cells = read_cells(spark, data_dir).where("family = 'info' AND qualifier IN ('name', 'age') AND value IS NOT NULL")
+    signed = F.trim(F.col("row_key").cast("string")).startswith("+")
+    ids = cells.withColumn("id", decoded_id()).where(F.col("id").isNotNull() & ~signed)
+    text = F.col("value").cast("string")
+    changes = ids.groupBy("id", "ts").agg(*[
+        F.max(F.when(F.col("qualifier") == name, text)).alias(name) for name in ("name", "age")])
+    by_time = Window.partitionBy("id").orderBy("ts")
+    in_force = changes.select("id", "ts", *[F.last(c, ignorenulls=True).over(by_time).alias(c) for c in ("name", "age")])
+    same = [F.col(c).eqNullSafe(F.lag(c).over(by_time)) for c in ("name", "age")]
+    starts = in_force.withColumn("same", same[0] & same[1]).where("NOT same")
+    return starts.select("id", F.col("ts").alias("valid_from"), F.lead("ts").over(by_time).alias("valid_to"), "name", "age")

@@ -35,3 +35,24 @@ SELECT coalesce(p.id, q.id) AS id, coalesce(q.name, p.name) AS name, p.address,
        coalesce(q.age, p.age) AS age
 FROM people p FULL JOIN parsed q ON p.id = q.id
 """
+
+PEOPLE_PROFILE_HISTORY_SQL = f"""
+WITH changes AS (
+  SELECT {DECODED_ID} AS id, ts,
+         max(decode(value)) FILTER (WHERE qualifier = 'name') AS name,
+         max(decode(value)) FILTER (WHERE qualifier = 'age') AS age
+  FROM cell_versions
+  WHERE family = 'info' AND qualifier IN ('name', 'age') AND trim(decode(row_key)) NOT LIKE '+%'
+  GROUP BY ALL
+),
+in_force AS (
+  SELECT id, ts, last_value(name IGNORE NULLS) OVER w AS name, last_value(age IGNORE NULLS) OVER w AS age
+  FROM changes WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY ts)
+),
+marked AS (
+  SELECT *, lag(name) OVER w IS NOT DISTINCT FROM name AND lag(age) OVER w IS NOT DISTINCT FROM age AS same
+  FROM in_force WINDOW w AS (PARTITION BY id ORDER BY ts)
+)
+SELECT id, ts AS valid_from, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS valid_to, name, age
+FROM marked WHERE NOT same
+"""

@@ -103,3 +103,12 @@ def word_count_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         on="word",
         how="left",
     ).select("word", "count", "total_score")
+
+
+def term_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scores and owners of each term, one row for each, in order of term,
+    side and value. Unlike :func:`term_cogroup` no row grows with its term."""
+    scores, owners = read_scores(spark, data_dir), read_owners(spark, data_dir)
+    both = scores.withColumn("side", F.lit("score")).unionByName(
+        owners.withColumn("side", F.lit("owner")), allowMissingColumns=True)
+    return both.select("term", "side", "score", "owner").orderBy("term", "side", "score", "owner")

@@ -45,3 +45,9 @@ totals AS (SELECT term, CAST(coalesce(sum(score), 0) AS BIGINT) AS total FROM te
            WHERE term IS NOT NULL GROUP BY term)
 SELECT c.word, c.count, t.total AS total_score FROM counts c LEFT JOIN totals t ON t.term = c.word
 """
+
+TERM_VALUES_SQL = """
+SELECT term, 'score' AS side, score, NULL AS owner FROM term_scores
+UNION ALL SELECT term, 'owner', NULL, owner FROM term_owners
+ORDER BY term NULLS FIRST, side, score NULLS FIRST, owner NULLS FIRST
+"""

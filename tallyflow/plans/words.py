@@ -208,3 +208,13 @@ def visit_and_text_lines_union(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("text").alias("source"), F.col("value").alias("line")
     )
     return visits.unionByName(text)
+
+
+def words_in_length_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tokens with their UTF-16 length and their position among the
+    tokens of that length. Unlike :func:`words_by_length` rows stay small, and
+    a common length is numbered by several tasks."""
+    words = distinct_words(read_lines(spark, data_dir)).select(
+        utf16_length("word").alias("length"), "word", utf16_sort_key("word").alias("_key"))
+    return row_number_by_group(words, "length", [F.asc("_key")], name="position", strategy="range", kind="bigint").select(
+        "length", "position", "word")

@@ -91,3 +91,10 @@ hashed AS (
 signed AS (SELECT word, CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END AS h FROM hashed)
 SELECT word AS token, CAST(abs(h % 3) AS INTEGER) AS bucket FROM signed
 """
+
+WORDS_IN_LENGTH_ORDER_SQL = f"""
+WITH {TOKENS_SQL},
+units AS (SELECT DISTINCT word, {UTF16_UNITS} AS units FROM tokens)
+SELECT CAST(len(units) AS INTEGER) AS length, row_number() OVER (PARTITION BY len(units) ORDER BY units) AS position, word
+FROM units
+"""

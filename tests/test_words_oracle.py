@@ -17,6 +17,7 @@ CASES = [
     (words.cached_line_stats, words_sql.CACHED_LINE_STATS_SQL, False),
     (words.sorted_vocabulary, words_sql.SORTED_VOCABULARY_SQL, True),
     (words.words_by_length, words_sql.WORDS_BY_LENGTH_SQL, False),
+    (words.words_in_length_order, words_sql.WORDS_IN_LENGTH_ORDER_SQL, False),
     (words.word_count_by_file, words_sql.WORD_COUNT_BY_FILE_SQL, False),
     (words.top_words, words_sql.TOP_WORDS_SQL, False),
     (words.word_document_frequency, words_sql.WORD_DOCUMENT_FREQUENCY_SQL, False),
@@ -28,6 +29,7 @@ CASES = [
     (terms.term_score_owner_right_join, terms_sql.TERM_SCORE_OWNER_RIGHT_JOIN_SQL, False),
     (terms.term_score_owner_full_join, terms_sql.TERM_SCORE_OWNER_FULL_JOIN_SQL, False),
     (terms.term_cogroup, terms_sql.TERM_COGROUP_SQL, False),
+    (terms.term_values, terms_sql.TERM_VALUES_SQL, True),
     (terms.term_score_totals, terms_sql.TERM_SCORE_TOTALS_SQL, False),
     (terms.common_terms, terms_sql.COMMON_TERMS_SQL, False),
     (terms.word_count_with_scores, terms_sql.WORD_COUNT_WITH_SCORES_SQL, False),
