@@ -2,9 +2,10 @@
 
 The standard library's parser streams tags and text. Block tags cut a page
 into lines; each line has a ratio of text (outside links) to tags. Smoothed
-over neighbouring lines, high ratios form the content cluster, and the element
-that holds this cluster is the article. All of its lines are kept, short ones
-too, except those in parts that are marked as something else.
+over neighbouring lines, high ratios form the content cluster. The article is
+the element that holds this cluster together with the titles, leads and short
+sections beside it. All of its lines are kept, short ones too, except those in
+parts that are marked as something else.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements that hold the text of one block rather than several blocks.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th tr ul ol dl "
                         "tbody thead table".split())
+#: Elements that hold headings and running text.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 #: Elements whose text is never part of an article.
 OTHER_PARTS = frozenset("head script style noscript template nav footer aside form button select textarea iframe "
                         "object svg dialog menu".split())
@@ -147,11 +150,41 @@ def content_threshold(ratios: list[float]) -> float:
     return (low + high) / 2
 
 
+def article_lines(core: int, names: list[str], lines: list[tuple[Line, str]]) -> list[tuple[Line, str]]:
+    """The lines of the whole article, given an element that holds most of it.
+
+    The article is the outermost ``article`` or ``main`` around ``core``,
+    without the other articles in it. On a page that marks none it is the
+    outermost element with other text beside ``core``, not counting parts that
+    are mostly links. Right under the body, where sites put lines of their own,
+    only headings and paragraphs count."""
+    path = next(line.path for line, _ in lines if core in line.path)
+    around = path[: path.index(core) + 1]
+    marked = [element for element in around if names[element] in ("article", "main")]
+    if marked:
+        own = {element for element in marked if names[element] == "article"}
+        return [(line, text) for line, text in lines if marked[0] in line.path and (
+            not own or max(own) in line.path or all(names[e] != "article" or e in own for e in line.path))]
+    for depth, parent in enumerate(around[:-1]):
+        plain: dict[int, int] = {}
+        counted = set()
+        for line, text in lines:
+            if parent in line.path and around[depth + 1] not in line.path:
+                part = line.path[depth + 1] if line.path[-1] != parent else parent
+                plain[part] = plain.get(part, 0) + len(text) - 2 * line.linked
+                if names[parent] not in ("page", "html", "body") or names[line.path[-1]] in PROSE:
+                    counted.add(part)
+        if any(plain[part] > 0 for part in counted):
+            core = parent
+            break
+    return [(line, text) for line, text in lines if core in line.path]
+
+
 def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
-    """The article of a page: one line per block, in page order. The article is
-    the innermost element around at least ``share`` of the text in the content
-    cluster. A page without text outside menus, notices and the like gives an
-    empty string."""
+    """The article of a page: one line per block, in page order. The search
+    starts from the innermost element around at least ``share`` of the text in
+    the content cluster, and :func:`article_lines` adds what belongs to it. A
+    page without text outside menus, notices and the like gives an empty string."""
     parser = LineParser()
     parser.feed(html or "")
     parser.close()
@@ -167,8 +200,8 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
             if parser.names[element] not in TEXT_BLOCKS:
                 held[element] = held.get(element, 0) + len(text)
     # Elements are numbered in page order, so of those that hold enough the last is the innermost.
-    article = max((element for element, size in held.items() if size >= share * held[0]), default=0)
-    return "\n".join(text for line, text in lines if article in line.path)
+    core = max((element for element, size in held.items() if size >= share * held[0]), default=0)
+    return "\n".join(text for _, text in article_lines(core, parser.names, lines))
 
 
 def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",

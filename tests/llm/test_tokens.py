@@ -93,6 +93,16 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<p></p></div>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<article>%s</article>", "<main><h1>{title}</h1><article>%s</article><article>Another story</article></main>",
+    "<div>Site</div><div>%s</div><div>Imprint</div>", "%s"])
+def test_short_parts_beside_a_long_body_are_kept(page):
+    body = "A long paragraph of the story. " * 30
+    title, page = ("", page.format(title="Title")) if "{title}" in page else ("<h1>Title</h1>", page)
+    story = f"{title}<p>Lead</p><div><p>{body}</p><p>{body}</p></div><section><h2>End</h2><p>Last words</p></section>"
+    assert main_text(page % story).split("\n") == ["Title", "Lead", body.strip(), body.strip(), "End", "Last words"]
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (None, "u", "<p>é", "y"), (2, "u", "", "z")],
                                   "page_id bigint, url string, html string, text string")
