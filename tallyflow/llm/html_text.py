@@ -4,8 +4,8 @@ The standard library's parser streams tags and text. Block tags cut a page
 into lines; each line has a ratio of text (outside links) to tags. Smoothed
 over neighbouring lines, high ratios form the content cluster. The article is
 the element that holds this cluster together with the titles, leads and short
-sections beside it. All of its lines are kept, short ones too, except those in
-parts that are marked as something else.
+sections beside it. Its lines are kept, short ones too, except lists of links
+with low ratios and parts that are marked as something else.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby
 from operator import mul
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 #: Elements that hold the text of one block rather than several blocks.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th tr ul ol dl "
                         "tbody thead table".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold headings and running text.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 #: Elements whose text is never part of an article.
@@ -51,6 +53,7 @@ class Line:
     other: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    links: int = 0
     tags: int = 1
 
 
@@ -69,6 +72,7 @@ class LineParser(HTMLParser):
             self.lines.append(line)
         else:
             line.tags += self.lines[-1].tags
+            line.links += self.lines[-1].links
             self.lines[-1] = line
 
     def _close(self, names: set[str] | frozenset[str], barrier: frozenset[str] = frozenset()) -> bool:
@@ -104,6 +108,7 @@ class LineParser(HTMLParser):
             self.lines[-1].tags += 1
         else:
             self._cut()
+        self.lines[-1].links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in VOID:
@@ -150,6 +155,20 @@ def content_threshold(ratios: list[float]) -> float:
     return (low + high) / 2
 
 
+def link_lists(names: list[str], lines: list[tuple[Line, str]], ratios: list[float], border: float) -> set[int]:
+    """Positions of the lines in lists of links: neighbouring lines, headings
+    aside, that are mostly links, hold at least two and have a mean ratio below
+    ``border``. A link between long paragraphs has a higher one and stays."""
+    found: set[int] = set()
+    linked = [2 * line.linked > len(text) and names[line.path[-1]] not in HEADINGS for line, text in lines]
+    for is_list, run in groupby(range(len(lines)), linked.__getitem__):
+        places = list(run)
+        if is_list and sum(max(1, lines[i][0].links) for i in places) > 1 and (
+                sum(ratios[i] for i in places) < border * len(places)):
+            found.update(places)
+    return found
+
+
 def article_lines(core: int, names: list[str], lines: list[tuple[Line, str]]) -> list[tuple[Line, str]]:
     """The lines of the whole article, given an element that holds most of it.
 
@@ -194,14 +213,17 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
         return ""
     ratios = smoothed([max(0, len(text) - line.linked) / line.tags for line, text in lines], sigma)
     border = content_threshold(ratios)
+    # A table cell with blocks in it is part of the page's layout; other cells hold data.
+    layout = {outer for line, _ in lines for outer in line.path[:-1] if parser.names[outer] in ("td", "th")}
     held: dict[int, int] = {}
     for (line, text), ratio in zip(lines, ratios):
         for element in line.path if ratio >= border else ():
-            if parser.names[element] not in TEXT_BLOCKS:
+            if parser.names[element] not in TEXT_BLOCKS or element in layout:
                 held[element] = held.get(element, 0) + len(text)
     # Elements are numbered in page order, so of those that hold enough the last is the innermost.
     core = max((element for element, size in held.items() if size >= share * held[0]), default=0)
-    return "\n".join(text for _, text in article_lines(core, parser.names, lines))
+    listed = {id(lines[i][0]) for i in link_lists(parser.names, lines, ratios, border)}
+    return "\n".join(text for line, text in article_lines(core, parser.names, lines) if id(line) not in listed)
 
 
 def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",

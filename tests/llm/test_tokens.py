@@ -88,7 +88,7 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body><div class=
 def test_main_text():
     article = "<nav><a>Home</a></nav><article><h1>A</h1><p>B &lt; C&nbsp;D</p></article><footer>Long legal text here</footer>"
     assert main_text(article) == "A\nB < C D"
-    assert main_text(PAGE).split("\n")[-6:] == [
+    assert main_text(PAGE).split("\n") == [
         "Title", "Some long text here that is bold and long.", "Short.", "More & more of it, with many words.", "one", "two"]
     assert main_text(None) == main_text("") == main_text("<p></p></div>") == ""
 
@@ -103,6 +103,18 @@ def test_short_parts_beside_a_long_body_are_kept(page):
     assert main_text(page % story).split("\n") == ["Title", "Lead", body.strip(), body.strip(), "End", "Last words"]
 
 
+def test_lists_of_links_are_dropped_and_single_links_stay():
+    body = "A long paragraph of the story. " * 10
+    menu = "<ul><li><a>Home</a><li><a>News</a><li><a>Weather</a></ul><p><a>One</a> | <a>Two</a>"
+    page = f"<article><h1><a>Title</a></h1>{menu}<p>{body}<p><a>Full report</a><p>{body}<p>{body}{menu}</article>"
+    assert main_text(page).split("\n") == ["Title", body.strip(), "Full report", body.strip(), body.strip()]
+
+
+def test_data_cells_stay_together():
+    body = "A long description of the thing. " * 10
+    assert main_text(f"<table><tr><td>Name<td>Lamp<tr><td>About<td>{body}</table>") == f"Name\nLamp\nAbout\n{body.strip()}"
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (None, "u", "<p>é", "y"), (2, "u", "", "z")],
                                   "page_id bigint, url string, html string, text string")
