@@ -1,7 +1,7 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes what the one before kept. All but the last return documents
-with the columns they came with.
+with the columns they came with; the source mix adds the number of each copy.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from tallyflow.llm.simhash import near_duplicates
 from tallyflow.llm.text import stored
 from tallyflow.sources.tables import read_table
 
+#: Tells the copies apart that the source mix makes of a document, from 0.
+COPY = "copy_number"
+
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs``, stored with a number for each row, which tells repeated rows apart."""
@@ -59,12 +62,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat or leave out documents so that each source has its share of words."""
     rows, row = _numbered(docs)
     copies = mix_sources(rows, row).where("copies > 0").select(row, F.array_repeat(F.lit(1), F.col("copies")).alias("copies"))
-    return rows.join(copies.select(row, F.explode("copies")), row).select(*docs.columns)
+    numbered = copies.select(row, F.posexplode("copies").alias(COPY, "one"))
+    columns = [column for column in docs.columns if column.lower() != COPY]
+    return rows.select(row, *columns).join(numbered, row).select(*columns, COPY)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as SentencePiece ids."""
-    return encode_pieces(docs, tokenizer_file(PIECE_VOCABULARY))
+    """The documents as SentencePiece ids, other ones for each copy of a document."""
+    return encode_pieces(docs, tokenizer_file(PIECE_VOCABULARY), copy_column=COPY if COPY in docs.columns else None)
 
 
 STAGES = [

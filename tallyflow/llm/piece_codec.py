@@ -2,30 +2,37 @@
 
 A merge tokenizer keeps an agenda of neighbouring symbols that could merge and
 always takes the best one. With dropout a candidate is skipped for good when
-its keyed hash falls below the rate, so the same text gets other, still valid,
-pieces under another key. The key holds the seed and the document's variant;
-any executor that repeats the work gets the same pieces.
+its keyed hash falls below the rate, so the same word gets other, still valid,
+pieces under another key. The key holds the seed, the document, the number of
+its copy and the word's position; any executor that repeats the work gets the
+same pieces.
 
-The agendas of many words run side by side: each step merges the best pair of
-every unfinished word.
+Skipping a merge that would not have been taken changes nothing. A worker
+therefore remembers, for a word and the merges skipped so far, the pieces and
+the merges taken. A word whose key skips one of these goes on to what is
+remembered for that merge skipped too. The agendas of many words run side by
+side: each step merges the best pair of every unfinished word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.pieces import SPACE, PieceVocabulary
 from tallyflow.llm.text import text_slices, worker_value
 
-#: Parts of texts whose pieces a worker remembers.
-REMEMBERED = 150_000
+#: Segmentations that a worker remembers, and the length from which parts are not remembered.
+REMEMBERED, LONG = 300_000, 64
+#: Parts that are segmented side by side.
+TOGETHER = 50_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -36,6 +43,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _places(start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One number for each merge of the characters up to and from ``middle``."""
+    return start << 42 | middle << 21 | end
+
+
 class PieceCodec:
     """Encodes texts to piece ids and decodes them byte for byte.
 
@@ -61,34 +73,45 @@ class PieceCodec:
         for byte, i in vocabulary.bytes.items():
             texts[i] = bytes([byte])
         self.texts = pa.array(texts, pa.binary())
-        self.known: list[dict[str, bytes]] = []
-        self.line_feed = np.array([vocabulary.bytes[10]], "<i4").tobytes()
+        self.limit = np.uint64(int(dropout * (1 << 53)))
+        # Remembered segmentations by number: part, skipped merges, ids, and the merges taken.
+        self.whole: dict[str, int] = {}
+        self.after: dict[int, int] = {}
+        self.parts: list[str] = []
+        self.skipped: list[tuple[int, ...]] = []
+        self.ids: list[bytes] = []
+        self.merges, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
-    def _candidates(self, left: np.ndarray, right: np.ndarray, key: np.ndarray, start: np.ndarray,
-                    middle: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cost and result of merging two symbols; NEVER where they don't
-        merge or the agenda skips them."""
+    def _candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cost and result of merging two symbols; NEVER where they don't merge."""
         wanted = left << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         found = (self.pairs[at] == wanted) & (left >= 0) & (right >= 0)
-        if self.dropout:
-            place = (start << 42 | middle << 21 | end).astype(np.uint64)
-            chance = _mixed(key ^ _mixed(place)) >> np.uint64(11)
-            found &= chance >= np.uint64(int(self.dropout * (1 << 53)))
         return np.where(found, self.costs[at], NEVER), self.merged[at]
 
-    def segment(self, parts: list[str], variant: int) -> list[bytes]:
-        """The ids of each part, packed as 4-byte numbers."""
+    def _drops(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether each key skips the merge at a place."""
+        return _mixed(keys ^ _mixed(places.astype(np.uint64))) >> np.uint64(11) < self.limit
+
+    def segment(self, parts: list[str], skips: Callable[[np.ndarray, np.ndarray], np.ndarray]
+                ) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The ids of each part, packed as 4-byte numbers, and the merges taken
+        with the end of each part's in them. ``skips`` tells for numbers of
+        parts and places whether the merge there is skipped."""
         symbol = self.chars[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)]
         size = np.fromiter(map(len, parts), np.int64, len(parts))
         word = np.repeat(np.arange(len(parts)), size)
-        keys = np.array([xxhash.xxh64_intdigest(part, self.seed * 1000 + variant) for part in parts], np.uint64)
         start = np.arange(len(symbol)) - np.repeat(np.cumsum(size) - size, size)
         end = start + 1
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        taken = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
 
         def pairs_at(i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return self._candidates(symbol[i], symbol[i + 1], keys[word[i]], start[i], end[i], end[i + 1])
+            costs, results = self._candidates(symbol[i], symbol[i + 1])
+            some = np.flatnonzero(costs != NEVER)
+            at = i[some]
+            costs[some[skips(word[at], _places(start[at], end[at], end[at + 1]))]] = NEVER
+            return costs, results
 
         cost, result = np.full(len(symbol), NEVER), np.zeros(len(symbol), np.int64)
         inner = np.flatnonzero(word[1:] == word[:-1])
@@ -106,6 +129,7 @@ class PieceCodec:
                     break
             at = np.flatnonzero(cost == best)
             at = at[np.r_[True, word[at][1:] != word[at][:-1]]]
+            taken.append((word[at], _places(start[at], end[at], end[at + 1])))
             symbol[at], end[at] = result[at], end[at + 1]
             kept = np.ones(len(symbol), bool)
             kept[at + 1] = False
@@ -116,7 +140,9 @@ class PieceCodec:
             changed = changed[changed + 1 < len(word)]
             changed = changed[word[changed] == word[changed + 1]]
             cost[changed], result[changed] = pairs_at(changed)
-        return self._packed(len(parts), done)
+        of, merges = (np.concatenate(x) for x in zip(*taken))
+        merges = merges[np.argsort(of, kind="stable")]
+        return self._packed(len(parts), done), merges, np.cumsum(np.bincount(of, minlength=len(parts)))
 
     def _packed(self, n: int, done: list[tuple[np.ndarray, np.ndarray]]) -> list[bytes]:
         word = np.concatenate([w for w, _ in done])
@@ -134,24 +160,78 @@ class PieceCodec:
         data = symbol.astype("<i4").tobytes()
         return [data[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
-    def encode(self, texts: list[str], variants: list[int]) -> list[np.ndarray]:
-        """The ids of each text under its variant."""
-        while len(self.known) <= max(variants, default=0):
-            self.known.append({"\n": self.line_feed})
+    def _remember(self, parts: list[str], skipped: list[tuple[int, ...]]) -> range:
+        """Segment parts without the merges in ``skipped``; returns their numbers."""
+        first = len(self.ids)
+        for i in range(0, len(parts), TOGETHER):
+            some = skipped[i : i + TOGETHER]
+            # Places in parts shorter than LONG fit into 18 bits.
+            listed = np.array([n << 18 | self._short(place) for n, places in enumerate(some) for place in places], np.int64)
+            ids, merges, ends = self.segment(
+                parts[i : i + TOGETHER], lambda n, places: np.isin(n << 18 | self._short(places), listed))
+            self.ids += ids
+            self.merges = np.concatenate([self.merges, merges])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+        self.parts += parts
+        self.skipped += skipped
+        return range(first, len(self.ids))
+
+    @staticmethod
+    def _short(place):
+        return (place >> 42) << 12 | (place >> 21 & 63) << 6 | place & 63
+
+    def _follow(self, at: np.ndarray, number: np.ndarray, keys: np.ndarray) -> None:
+        """Lead the parts at ``at`` from segmentation to segmentation until
+        their keys skip none of its merges; -1 where that is not remembered."""
+        while len(at):
+            now = number[at]
+            sizes = self.ends[now + 1] - self.ends[now]
+            stops = np.cumsum(sizes)
+            owner = np.repeat(np.arange(len(at)), sizes)
+            step = np.arange(len(owner)) - (stops - sizes)[owner]
+            dropped = np.flatnonzero(self._drops(keys[at][owner], self.merges[self.ends[now][owner] + step]))
+            owner, step = owner[dropped], step[dropped]
+            first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
+            at = at[owner[first]]
+            ways, way, times = np.unique(now[owner[first]] * LONG + step[first], return_inverse=True, return_counts=True)
+            found = np.fromiter(map(self.after.get, ways.tolist(), repeat(-1)), np.int64, len(ways))
+            new = np.flatnonzero((found < 0) & (times > 1))[: max(0, REMEMBERED - len(self.ids))]
+            if len(new):
+                before = (ways[new] // LONG).tolist()
+                merges = self.merges[self.ends[ways[new] // LONG] + ways[new] % LONG].tolist()
+                found[new] = self._remember([self.parts[n] for n in before],
+                                            [(*self.skipped[n], merge) for n, merge in zip(before, merges)])
+                self.after.update(zip(ways[new].tolist(), found[new].tolist()))
+            number[at] = found[way]
+            at = at[number[at] >= 0]
+
+    def encode(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
+        """The ids of each text under its key."""
         cut = [self.vocabulary.parts(text) for text in texts]
-        new: list[dict[str, None]] = [{} for _ in self.known]
-        for parts, variant in zip(cut, variants):
-            new[variant].update(dict.fromkeys(set(parts).difference(self.known[variant])))
-        for variant, parts in enumerate(map(list, new)):
-            if parts:
-                self.known[variant].update(zip(parts, self.segment(parts, variant)))
-        found = [np.frombuffer(b"".join(map(self.known[variant].__getitem__, parts)), "<i4")
-                 for parts, variant in zip(cut, variants)]
-        for known, parts in zip(self.known, new):
-            if len(known) > REMEMBERED // len(self.known):
-                for part in parts:
-                    del known[part]
-        return found
+        parts = list(chain.from_iterable(cut))
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        ends = np.cumsum(sizes)
+        position = np.arange(len(parts)) - np.repeat(ends - sizes, sizes)
+        seeded = _mixed(keys ^ _mixed(np.array([self.seed], np.uint64)))
+        keys = _mixed(np.repeat(seeded, sizes) + position.astype(np.uint64))
+        times = Counter(parts)
+        new = [part for part, n in times.items() if n > 1 and len(part) < LONG and part not in self.whole]
+        new = new[: max(0, REMEMBERED - len(self.ids))]
+        self.whole.update(zip(new, self._remember(new, [()] * len(new))))
+        number = np.fromiter(map(self.whole.get, parts, repeat(-1)), np.int64, len(parts))
+        if self.dropout:
+            known = np.flatnonzero(number >= 0)
+            for i in range(0, len(known), 4 * TOGETHER):
+                self._follow(known[i : i + 4 * TOGETHER], number, keys)
+        found = [self.ids[n] if n >= 0 else b"" for n in number.tolist()]
+        others = np.flatnonzero(number < 0)
+        for i in range(0, len(others), TOGETHER):
+            some = others[i : i + TOGETHER]
+            own = keys[some]
+            ids, _, _ = self.segment([parts[n] for n in some.tolist()], lambda n, places: self._drops(own[n], places))
+            for n, packed in zip(some.tolist(), ids):
+                found[n] = packed
+        return [np.frombuffer(b"".join(found[a:b]), "<i4") for a, b in zip((ends - sizes).tolist(), ends.tolist())]
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The texts of consecutive documents in ``ids``, which stop at ``ends``."""
@@ -162,34 +242,36 @@ class PieceCodec:
         return [text[a + 1 : b] for a, b in zip(stops[:-1], stops[1:])]
 
 
-def encode_pieces(docs: DataFrame, model: str, dropout: float = 0.1, variants: int = 2, seed: int = 5,
-                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 5, id_column: str = "doc_id",
+                  text_column: str = "text", copy_column: str | None = None) -> DataFrame:
     """Encode every row of ``docs`` with the vocabulary in the file ``model``.
 
     Returns the id, variant, n_pieces, pieces (an array of ids) and lossless:
-    whether decoding the ids gives the text back. Each document has one of
-    ``variants`` keys by hash of its text; ``dropout`` is the share of merges
-    that are skipped, 0 for the plain segmentation. Null and empty texts have
-    no pieces, equal rows have equal pieces, and further columns of ``docs``
-    are not read.
+    whether decoding the ids gives the text back. ``dropout`` is the share of
+    merges that are skipped, 0 for the plain segmentation; which ones depends
+    on the id, the text, the word's position and the variant. The variant is
+    the number in ``copy_column``, which tells the copies of a repeated
+    document apart, or 0. Null and empty texts have no pieces, equal rows have
+    equal pieces, and further columns of ``docs`` are not read.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_value(("codec", model, dropout, seed), lambda: PieceCodec(PieceVocabulary(model), dropout, seed))
         for batch in text_slices(batches, max_bytes=4 << 20):
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            chosen = [xxhash.xxh64_intdigest(text, seed) % variants for text in texts]
-            found = codec.encode(texts, chosen)
+            found = codec.encode(texts, np.asarray(batch.column(3)).astype(np.uint64))
             sizes = np.array([len(ids) for ids in found])
             ends, ids = np.cumsum(sizes), np.concatenate(found)
             same = [a == b.encode() for a, b in zip(codec.decode(ids, ends), texts)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(chosen, pa.int32()), pa.array(sizes, pa.int64()),
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids, pa.int32())),
                  pa.array(same)], ["id", "variant", "n_pieces", "pieces", "lossless"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
+                        F.coalesce(F.col(copy_column) if copy_column else F.lit(0), F.lit(0)).cast("int").alias("variant"))
+    texts = texts.withColumn("key", F.xxhash64("id", "text", "variant"))
     return texts.mapInArrow(
         encode, f"id {kind}, variant int, n_pieces bigint, pieces array<int>, lossless boolean").withColumnRenamed("id", id_column)
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models
 
 from tallyflow.llm.html_text import extract_pages, main_text
 from tallyflow.llm.jobs import PIECE_VOCABULARY, WORD_VOCABULARY, tokenizer_file
-from tallyflow.llm.piece_codec import decode_pieces, encode_pieces
+from tallyflow.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 from tallyflow.llm.piece_counts import count_pieces
 from tallyflow.llm.pieces import PieceVocabulary
 from tallyflow.llm.token_records import frame, read_token_records, token_record_digests, unframe, write_token_records
@@ -41,6 +41,32 @@ def test_dropout_varies_pieces_and_loses_nothing(docs):
     assert {tuple(r) for r in decode_pieces(two, path).collect()} == {(r.doc_id, r.text or "") for r in docs.collect()}
 
 
+def test_dropout_differs_by_place_document_and_copy(spark):
+    text = "reasonable " * 200
+    docs = spark.createDataFrame([(1, text, 0), (1, text, 1), (2, text, 0)], "doc_id bigint, text string, copy int")
+    path = tokenizer_file(PIECE_VOCABULARY)
+    rows = encode_pieces(docs, path, copy_column="copy").collect()
+    assert len({tuple(r.pieces) for r in rows}) == 3 and all(r.lossless for r in rows)
+    starts = {i for i, name in enumerate(PieceVocabulary(path).names) if name.startswith("▁")}
+    words, word = set(), ()
+    for piece in rows[0].pieces:
+        if piece in starts:
+            words.add(word)
+            word = ()
+        word += (piece,)
+    assert len(words) > 10
+
+
+def test_remembered_segmentations_equal_direct_ones(docs, monkeypatch):
+    texts = [r.text or "" for r in docs.collect()]
+    keys = np.arange(len(texts)).astype(np.uint64)
+    vocabulary = PieceVocabulary(tokenizer_file(PIECE_VOCABULARY))
+    remembered = PieceCodec(vocabulary, 0.3, 1).encode(texts, keys)
+    monkeypatch.setattr("tallyflow.llm.piece_codec.REMEMBERED", 0)
+    direct = PieceCodec(vocabulary, 0.3, 1).encode(texts, keys)
+    assert [x.tolist() for x in remembered] == [x.tolist() for x in direct]
+
+
 def test_counts_equal_a_unigram_tokenizer(docs):
     path = tokenizer_file(PIECE_VOCABULARY)
     vocabulary = PieceVocabulary(path)
