@@ -49,17 +49,17 @@ def repeated_window_words(df: DataFrame, words: str, window: int = WINDOW) -> Da
     return df.select(*others, F.when(any_twin, repeated).otherwise(0).cast("bigint").alias("n_repeat_words"))
 
 
-def common_words(docs: DataFrame, text: str, lang: str, k: int, max_letters: int) -> dict[str | None, list[str]]:
+def common_words(docs: DataFrame, text: str, lang: str, k: int, max_letters: int) -> DataFrame:
     """The ``k`` most frequent words of up to ``max_letters`` letters in each
-    language, counted over every word. The most common words of a language are
-    short, and short words are few, so the counts combine well in each task."""
+    language, counted over every word: a row (ref, common) for each language.
+    The most common words of a language are short, and short words are few, so
+    the counts combine well in each task."""
     words = docs.select(lang, F.explode(words_of(F.col(text))).alias("word"))
     counts = words.where((F.length("word") <= max_letters) & F.col("word").rlike("\\p{L}")).groupBy(lang, "word").count()
     place = F.row_number().over(Window.partitionBy(lang).orderBy(F.desc("count"), "word"))
-    found: dict[str | None, list[str]] = {}
-    for row in counts.withColumn("place", place).where(F.col("place") <= k).orderBy(lang, "place").collect():
-        found.setdefault(row[0], []).append(row["word"])
-    return found
+    first = counts.withColumn("place", place).where(F.col("place") <= k)
+    return first.groupBy(F.col(lang).alias("ref")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "word"))).getField("word").alias("common"))
 
 
 def _shares(counts: Column) -> Column:
@@ -86,7 +86,6 @@ def quality_rules(
     lang_column: str = "lang",
     common: int = 24,
     max_letters: int = 4,
-    max_languages: int = 200,
     min_words: int = 20,
     min_compared_words: int = 60,
     max_repeat_percent: int = 30,
@@ -103,29 +102,27 @@ def quality_rules(
     rejected when their mix of character classes is further than
     ``max_class_distance`` from that of their language (its mean over documents
     of that length), or when this and their mix of common words are both
-    further than ``max_both``; shorter ones say too little and are kept. The ``max_languages``
-    languages with the most documents have a reference each; all others, a
-    null language included, share one. Null text counts as empty, repeated
-    rows each get a row, and further columns of ``docs`` are not read.
+    further than ``max_both``; shorter ones say too little and are kept. Every
+    language has a reference of its own, and documents without one share
+    another. Null text counts as empty, repeated rows each get a row, and
+    further columns of ``docs`` are not read.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
                        F.col(lang_column).alias("lang"))
-    largest = rows.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row["lang"] for row in largest.limit(max_languages).collect()]
-    rows = rows.withColumn("lang", F.when(F.col("lang").isin(languages), F.col("lang")))
-    vocabulary = common_words(rows, "text", "lang", common, max_letters)
+    # Stored, so that Spark knows its size and broadcasts it unless there are very many languages.
+    vocabulary = stored(common_words(rows, "text", "lang", common, max_letters), "common-words")
+    rows = rows.join(vocabulary, F.col("lang").eqNullSafe(F.col("ref")), "left")
 
     # The ASCII characters that are neither lower-case letters nor spaces are few; each class is counted in them.
     rare = F.regexp_replace("text", "[^!-`{-~]+", "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
-    split = rows.select("id", "lang", rare.alias("rare"), lines.alias("lines"), words_of(F.col("text")).alias("words"))
+    split = rows.select("id", "lang", "common", rare.alias("rare"), lines.alias("lines"), words_of(F.col("text")).alias("words"))
 
     def rare_count(pattern: str) -> Column:
         return F.length(F.regexp_replace("rare", f"[^{pattern}]+", "")).cast("bigint")
 
-    every = sorted({word for words in vocabulary.values() for word in words})
     split = split.select(
-        "id", "lang", "words",
+        "id", "lang", "common", "words",
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         rare_count("#*$%&|<>").alias("n_symbols"),
@@ -134,11 +131,9 @@ def quality_rules(
         rare_count("A-Z").alias("upper"),
         rare_count("0-9").alias("digit"),
         rare_count(".,;:!?'\"()-").alias("mark"),
-        F.array_join(F.filter("words", lambda w: w.isin(every)), " ").alias("found"),
+        F.array_join(F.filter("words", lambda w: F.array_contains("common", w)), " ").alias("found"),
     )
     counted = repeated_window_words(split, "words")
-    references = rows.sparkSession.createDataFrame(list(vocabulary.items()), "ref string, common array<string>")
-    counted = counted.join(F.broadcast(references), F.col("lang").eqNullSafe(F.col("ref")), "left")
     found = F.concat(F.lit(" "), F.replace("found", F.lit(" "), F.lit("  ")), F.lit(" "))
     hits = F.transform(F.array(found), lambda text: F.transform("common", lambda word: F.floor(
         (F.length(text) - F.length(F.replace(text, F.concat(F.lit(" "), word, F.lit(" ")), F.lit("")))) / (F.length(word) + 2))))[0]
@@ -158,10 +153,9 @@ def quality_rules(
     def mean_mix(column: str, size: int) -> Column:
         return F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(size)])
 
-    language = mixes.where(long_enough & ~F.col("base_failed")).groupBy(F.col("lang").alias("ref")).agg(
-        mean_mix("class_mix", 5).alias("class_ref"), mean_mix("word_mix", common + 1).alias("word_ref"))
-    # One row for each of the languages above.
-    compared = mixes.join(F.broadcast(language), F.col("lang").eqNullSafe(F.col("ref")), "left").select(
+    language = stored(mixes.where(long_enough & ~F.col("base_failed")).groupBy(F.col("lang").alias("ref")).agg(
+        mean_mix("class_mix", 5).alias("class_ref"), mean_mix("word_mix", common + 1).alias("word_ref")), "language-mixes")
+    compared = mixes.join(language, F.col("lang").eqNullSafe(F.col("ref")), "left").select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.when(long_enough, jensen_shannon_distance(F.col("class_mix"), F.col("class_ref"))).alias("class_distance"),
         F.when(long_enough, jensen_shannon_distance(F.col("word_mix"), F.col("word_ref"))).alias("word_distance"))

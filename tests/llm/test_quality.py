@@ -41,6 +41,17 @@ def test_noise_is_far_from_its_language(spark, sf001):
     assert share[1] > 0.99 and share[0] < 0.2
 
 
+def test_every_language_has_its_own_reference(spark):
+    rng, rows = random.Random(4), []
+    for i in range(230):
+        words = [chr(97 + i % 26) + chr(97 + i // 26) + letter for letter in "abcdefghij"] * 10
+        for _ in range(2):
+            rng.shuffle(words)
+            rows.append((len(rows), " ".join(words), f"language {i}"))
+    found = quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    assert len(found) == len(rows) and all(r.kept and r.word_distance < 1e-6 for r in found)
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
