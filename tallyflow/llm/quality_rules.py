@@ -49,13 +49,11 @@ def repeated_window_words(df: DataFrame, words: str, window: int = WINDOW) -> Da
     return df.select(*others, F.when(any_twin, repeated).otherwise(0).cast("bigint").alias("n_repeat_words"))
 
 
-def common_words(docs: DataFrame, text: str, lang: str, k: int, max_letters: int) -> DataFrame:
-    """The ``k`` most frequent words of up to ``max_letters`` letters in each
-    language, counted over every word: a row (ref, common) for each language.
-    The most common words of a language are short, and short words are few, so
-    the counts combine well in each task."""
+def common_words(docs: DataFrame, text: str, lang: str, k: int) -> DataFrame:
+    """The ``k`` most frequent words with a letter in each language, counted over
+    every word: a row (ref, common) for each language."""
     words = docs.select(lang, F.explode(words_of(F.col(text))).alias("word"))
-    counts = words.where((F.length("word") <= max_letters) & F.col("word").rlike("\\p{L}")).groupBy(lang, "word").count()
+    counts = words.where(F.col("word").rlike("\\p{L}")).groupBy(lang, "word").count()
     place = F.row_number().over(Window.partitionBy(lang).orderBy(F.desc("count"), "word"))
     first = counts.withColumn("place", place).where(F.col("place") <= k)
     return first.groupBy(F.col(lang).alias("ref")).agg(
@@ -85,7 +83,6 @@ def quality_rules(
     text_column: str = "text",
     lang_column: str = "lang",
     common: int = 24,
-    max_letters: int = 4,
     min_words: int = 20,
     min_compared_words: int = 60,
     max_repeat_percent: int = 30,
@@ -110,7 +107,7 @@ def quality_rules(
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
                        F.col(lang_column).alias("lang"))
     # Stored, so that Spark knows its size and broadcasts it unless there are very many languages.
-    vocabulary = stored(common_words(rows, "text", "lang", common, max_letters), "common-words")
+    vocabulary = stored(common_words(rows, "text", "lang", common), "common-words")
     rows = rows.join(vocabulary, F.col("lang").eqNullSafe(F.col("ref")), "left")
 
     # The ASCII characters that are neither lower-case letters nor spaces are few; each class is counted in them.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.mixing import mix_sources, target_words
 from tallyflow.llm.quality_model import isotonic, quality_scores
-from tallyflow.llm.quality_rules import quality_rules
+from tallyflow.llm.quality_rules import common_words, quality_rules
 
 
 def repeated_words(words):
@@ -52,6 +52,11 @@ def test_every_language_has_its_own_reference(spark):
     assert len(found) == len(rows) and all(r.kept and r.word_distance < 1e-6 for r in found)
 
 
+def test_common_words_may_be_long(spark):
+    docs = spark.createDataFrame([("dengan untuk dengan di untuk dengan 1 1 1 1", "id")], "text string, lang string")
+    assert [tuple(r) for r in common_words(docs, "text", "lang", 2).collect()] == [("id", ["dengan", "untuk"])]
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
