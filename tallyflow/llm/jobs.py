@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.llm.alignment import align_tokenizers
 from tallyflow.llm.exact_dedup import exact_duplicates
 from tallyflow.llm.html_text import extract_pages
+from tallyflow.llm.merge_codec import decode_merges, encode_merges
 from tallyflow.llm.mixing import mix_sources
 from tallyflow.llm.piece_codec import encode_pieces
 from tallyflow.llm.piece_counts import count_pieces
@@ -21,6 +23,7 @@ from tallyflow.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -79,3 +82,16 @@ def document_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts of every document."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's byte-pair ids and the text decoded from them, as digests."""
+    path = tokenizer_file(WORD_VOCABULARY)
+    coded = decode_merges(encode_merges(read_table(spark, data_dir, "documents"), path), path)
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_VOCABULARY))
