@@ -1,7 +1,8 @@
 """Key/value joins, cogroup and set operations.
 
-Equality on keys follows SQL: a null key matches nothing. Duplicated keys
-multiply: a key with a rows on one side and b on the other gives a*b rows.
+Equality on keys follows SQL, where a null key matches nothing, unless a join
+is asked to match null with null. Duplicated keys multiply: a key with a rows
+on one side and b on the other gives a*b rows.
 
 Skew: adaptive execution splits a skewed partition of the preserved side of
 inner, left and right joins across tasks. A full outer join cannot be split
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.skew import DEFAULT_ROWS_PER_TASK, rows_without_match, salted_inner_join
+from tallyflow.operators.skew import heavy_keys, salted_join
 
 JOIN_TYPES = ("inner", "left", "right", "full")
 # Most rows a side may have to be shipped whole to every task.
@@ -39,36 +40,35 @@ def keyed_join(
     right: DataFrame,
     key: str,
     how: str = "inner",
-    hot: dict | None = None,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    hot: DataFrame | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Join two keyed tables on ``key``; the output has ``key`` once.
 
     For unmatched rows the key is taken from the side the row came from.
-    ``hot`` maps keys that hold many rows of ``left`` to their row counts;
-    those keys are salted (see :func:`tallyflow.operators.skew.heavy_keys`).
+    ``hot`` tells which keys hold many rows of ``left`` (see
+    :func:`tallyflow.operators.skew.heavy_keys`); those keys are salted. With
+    ``null_safe`` a null key matches null keys, and hot keys are looked up
+    here unless given, since null is often the most frequent one.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}")
     value_left = [c for c in left.columns if c != key]
     value_right = [c for c in right.columns if c != key]
     columns = [key, *value_left, *value_right]
-    if not hot and how in ("inner", "left", "right"):
+    if hot is None and not null_safe and how != "full":
         return left.join(right, on=key, how=how).select(*columns)
-    matched = salted_inner_join(left, right, key, hot or {}, rows_per_task).select(*columns)
-    if how == "inner":
-        return matched
-    left_only = rows_without_match(left, right, key, hot or {}).select(
-        key, *value_left, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in value_right]
-    )
-    right_only = rows_without_match(right, left, key, {}).select(
-        key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in value_left], *value_right
-    )
-    if how == "left":
-        return matched.unionByName(left_only)
-    if how == "right":
-        return matched.unionByName(right_only)
-    return matched.unionByName(left_only).unionByName(right_only)
+    hot = heavy_keys(left, key) if hot is None else hot
+    result = salted_join(left, right, key, hot, "inner", null_safe).select(*columns)
+    if how in ("left", "full"):
+        alone = salted_join(left, right.select(key).distinct(), key, hot, "left_anti", null_safe)
+        result = result.unionByName(alone.select(
+            key, *value_left, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in value_right]))
+    if how in ("right", "full"):
+        alone = salted_join(right, left.select(key).distinct(), key, hot, "left_anti", null_safe)
+        result = result.unionByName(alone.select(
+            key, *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in value_left], *value_right))
+    return result
 
 
 def cogroup(

@@ -7,75 +7,56 @@ matches are produced by several tasks. Results are exactly those of the
 plain join: salting only moves rows.
 
 Hot keys are found by one aggregation over the join key, which combines
-inside each task before the shuffle. There are at most as many as the table
-has rows divided by ``rows_per_task``, and all of them are salted.
+inside each task before the shuffle. They stay a table, with at most as many
+rows as the large side has divided by ``rows_per_task``, and the plan is the
+same however many there are.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.filters import null_safe_equal
+from tallyflow.session import ensure_checkpoint_dir
+
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
 
-def heavy_keys(
-    df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK
-) -> dict:
-    """The non-null keys with more than ``rows_per_task`` rows, mapped
-    to their row counts."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+def heavy_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """The keys of ``df`` with more than ``rows_per_task`` rows, null among
+    them, and the number of tasks each needs: (_hot, _salts)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(F.col(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
     heavy = counts.where(F.col("_n") > rows_per_task)
-    return {row[key]: row["_n"] for row in heavy.collect()}
+    return heavy.select("_hot", F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_salts")).checkpoint()
 
 
-def _with_salts(df: DataFrame, key: str, hot: dict, rows_per_task: int) -> DataFrame:
+def _with_salts(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     """``df`` with ``_salts``, the number of salts of each row's key: 1 unless
-    the key is hot. The broadcast table has one row for each hot key, and each
-    of these holds more than ``rows_per_task`` rows."""
-    kind = df.schema[key].dataType.simpleString()
-    table = df.sparkSession.createDataFrame(
-        [(value, math.ceil(rows / rows_per_task)) for value, rows in hot.items()], f"`{key}` {kind}, _salts int")
-    return df.join(F.broadcast(table), key, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+    the key is hot."""
+    joined = df.join(F.broadcast(hot), null_safe_equal(F.col(key), F.col("_hot")), "left")
+    return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot")
 
 
-def salted_inner_join(
+def salted_join(
     large: DataFrame,
     other: DataFrame,
     key: str,
-    hot: dict,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    hot: DataFrame,
+    how: str = "inner",
+    null_safe: bool = False,
     seed: int = 17,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` with the ``hot`` keys of ``large`` salted.
+    """Join on ``key`` with the ``hot`` keys of ``large`` salted; ``how`` is
+    ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe`` a null key
+    matches null keys.
 
     The salt of a large-side row is drawn from a generator seeded per task,
     so a recomputed task assigns the same salts to the same rows."""
-    if not hot:
-        return large.join(other, on=key, how="inner")
-    spread = _with_salts(large, key, hot, rows_per_task)
+    spread = _with_salts(large, key, hot)
     spread = spread.withColumn("_salt", F.floor(F.rand(seed) * F.col("_salts")).cast("int")).drop("_salts")
-    copied = _with_salts(other, key, hot, rows_per_task)
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    return spread.join(copied, on=[key, "_salt"], how="inner").drop("_salt")
-
-
-def rows_without_match(side: DataFrame, other: DataFrame, key: str, hot: dict) -> DataFrame:
-    """Rows of ``side`` whose key is null or absent from ``other``.
-
-    For hot keys the answer is decided on the driver from a bounded lookup
-    (which hot keys ``other`` has), so their rows are filtered in place
-    instead of being shuffled to one task."""
-    other_keys = other.select(key).where(F.col(key).isNotNull()).distinct()
-    if not hot:
-        return side.join(other_keys, on=key, how="left_anti")
-    hot_values = list(hot)
-    present = {r[key] for r in other_keys.where(F.col(key).isin(hot_values)).collect()}
-    absent = [v for v in hot_values if v not in present]
-    cold = side.where(F.col(key).isNull() | ~F.col(key).isin(hot_values))
-    unmatched_cold = cold.join(other_keys.where(~F.col(key).isin(hot_values)), on=key, how="left_anti")
-    if not absent:
-        return unmatched_cold
-    return unmatched_cold.unionByName(side.where(F.col(key).isin(absent)))
+    copied = _with_salts(other, key, hot).withColumnRenamed(key, "_key")
+    copied = copied.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    same_key = null_safe_equal(F.col(key), F.col("_key")) if null_safe else F.col(key) == F.col("_key")
+    return spread.join(copied, same_key & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_key", "_copy")

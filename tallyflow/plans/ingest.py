@@ -58,17 +58,18 @@ def create_log_table(spark: SparkSession, table: str, location: str | None = Non
 
 
 def load_hourly_files(spark: SparkSession, table: str, lines: DataFrame, day: str) -> LoadReport:
-    """Load the accepted files among ``lines`` into ``table`` for folder ``day``.
+    """Load the accepted files among ``lines`` into ``table`` as those of ``day``.
 
     One INSERT OVERWRITE with the day fixed replaces exactly that day's
     partitions: hours that are gone from the files disappear, and no other
-    day is touched. A file in the folder that is named for another day is
+    day is touched. The caller chooses the lines, usually those of the day's
+    folder with all folders below it. A file that is named for another day is
     rejected like one without a valid name; rejected files are reported and
     logged. The day is a named parameter of the statement. Rows are rebalanced
     by hour before writing, so a busy hour is split across tasks and a quiet
     one does not get a file per task.
     """
-    named = named_lines(lines.where(F.split_part("path", F.lit("/"), F.lit(-2)) == day))
+    named = named_lines(lines)
     named = named.withColumn("accepted", F.col("accepted") & (F.col("date") == day))
     staged = unique_name("staged_log_lines")
     named.where("accepted").hint("rebalance", "date", "hour").createOrReplaceTempView(staged)

@@ -142,23 +142,32 @@ def nightly_visitor_refresh(spark: SparkSession, data_dir: str, as_of: str = "20
     and return the (date, page) counts that changed.
 
     ``known_visitors`` in ``database`` (a new one unless given) holds each visitor
-    of a date and page once, in the partition of the night that brought it; a night
-    reads its own folder only and a rerun replaces its own partition. The first
-    run also takes in all earlier folders. ``visitor_counts`` holds all counts."""
+    of a date and page once, in the partition of the first folder that names it.
+    ``visitor_counts`` holds how many each folder added, so a date's count up to
+    any day is a sum over few rows. A run takes in every folder up to its day that
+    no run has taken in yet; it may therefore be repeated, skip nights, or look
+    back at an earlier day, and returns what a fresh start would."""
     day = previous_day(as_of)
     database = database or run_database(spark, "visitor_refresh")
-    known = f"{database}.known_visitors"
-    seen = with_columns_once(read_visits(spark, data_dir, keep=("path", "ip", "date", "page")),
-                             {"folder": folder_segment("path", 2)}, keep=("date", "page", "ip"))
-    if not spark.catalog.tableExists(known):
-        earlier = seen.where(F.col("folder") < day).select("date", "page", "ip").distinct()
-        # "0" comes before every day.
-        earlier.withColumn("night", F.lit("0")).write.format("parquet").partitionBy("night").saveAsTable(known)
-    new = seen.where(F.col("folder") == day).select("date", "page", "ip").distinct().join(
-        spark.table(known).where(F.col("night") < day), ["date", "page", "ip"], "left_anti")
-    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        new.withColumn("night", F.lit(day)).write.insertInto(known, overwrite=True)
-    counts = spark.table(known).where(F.col("night") <= day).groupBy("date", "page").agg(
-        F.count_if(F.col("night") < day).alias("uv_before"), F.count(F.lit(1)).alias("uv_after"))
-    counts.write.format("parquet").mode("overwrite").saveAsTable(f"{database}.visitor_counts")
-    return spark.table(f"{database}.visitor_counts").where("uv_after > uv_before")
+    known, counts, runs = (f"{database}.{name}" for name in ("known_visitors", "visitor_counts", "refresh_runs"))
+    for table, columns in ((known, "date STRING, page STRING, ip STRING, folder STRING"),
+                           (counts, "date STRING, page STRING, visitors BIGINT, folder STRING")):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (folder)")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {runs} (day STRING) USING parquet")
+    taken_in = spark.table(runs).agg(F.max("day")).first()[0] or ""
+    if day > taken_in:
+        seen = with_columns_once(read_visits(spark, data_dir, keep=("path", "ip", "date", "page")),
+                                 {"folder": folder_segment("path", 2)}, keep=("date", "page", "ip"))
+        seen = seen.where((F.col("folder") > taken_in) & (F.col("folder") <= day))
+        new = seen.groupBy("date", "page", "ip").agg(F.min("folder").alias("folder")).join(
+            spark.table(known).where(F.col("folder") <= taken_in), ["date", "page", "ip"], "left_anti")
+        # A run that was cut short left folders after ``taken_in``, which are replaced here.
+        with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            new.select("date", "page", "ip", "folder").write.insertInto(known, overwrite=True)
+            added = spark.table(known).where((F.col("folder") > taken_in) & (F.col("folder") <= day))
+            added.groupBy("date", "page", "folder").agg(F.count(F.lit(1)).alias("visitors")).select(
+                "date", "page", "visitors", "folder").write.insertInto(counts, overwrite=True)
+        spark.createDataFrame([(day,)], "day STRING").write.insertInto(runs)
+    before = F.coalesce(F.sum(F.when(F.col("folder") < day, F.col("visitors"))), F.lit(0))
+    return spark.table(counts).where(F.col("folder") <= day).groupBy("date", "page").agg(
+        before.alias("uv_before"), F.sum("visitors").alias("uv_after")).where("uv_after > uv_before")

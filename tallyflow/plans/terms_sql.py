@@ -51,3 +51,27 @@ SELECT term, 'score' AS side, score, NULL AS owner FROM term_scores
 UNION ALL SELECT term, 'owner', NULL, owner FROM term_owners
 ORDER BY term NULLS FIRST, side, score NULLS FIRST, owner NULLS FIRST
 """
+
+OWNER_SCORE_TOTALS_SQL = """
+WITH owners AS (SELECT DISTINCT term, owner FROM term_owners WHERE owner IS NOT NULL),
+pairs AS (
+    SELECT o.owner, s.score, s.n FROM (SELECT *, 1 AS n FROM term_scores) s
+    FULL JOIN owners o ON o.term IS NOT DISTINCT FROM s.term)
+SELECT owner, count(n) AS score_rows, CAST(coalesce(sum(score), 0) AS BIGINT) AS total FROM pairs GROUP BY owner
+"""
+
+TERM_TYPICAL_SCORES_SQL = """
+WITH placed AS (
+    SELECT term, score, row_number() OVER (PARTITION BY term ORDER BY score NULLS LAST) AS place,
+           count(score) OVER (PARTITION BY term) AS n
+    FROM term_scores)
+SELECT term, any_value(n) AS scores,
+       avg(score) FILTER (place > n * 5 // 100 AND place <= n - n * 5 // 100) AS typical_score
+FROM placed GROUP BY term
+"""
+
+TERM_SCORE_LISTS_SQL = """
+WITH placed AS (
+    SELECT term, score, row_number() OVER (PARTITION BY term ORDER BY score NULLS FIRST) - 1 AS place FROM term_scores)
+SELECT term, place // 1000 AS chunk, list(score ORDER BY place) AS scores FROM placed GROUP BY term, chunk
+"""

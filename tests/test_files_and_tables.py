@@ -179,3 +179,16 @@ def test_hourly_load_replaces_its_own_day_only(spark):
         report = load_hourly_files(spark, table, spark.createDataFrame(rows, schema), day)
     assert sorted(map(tuple, spark.table(table).collect())) == [("kept", "20240301", "07"), ("new", "20240302", "06")]
     assert [r.path for r in report.rejected_files.collect()] == ["logs/20240302/2024030107_late.log"]
+
+
+def test_files_in_folders_of_the_day_are_loaded(spark, tmp_path):
+    from tallyflow.plans.ingest import hourly_log_ingest
+
+    # Log lines made up for the test.
+    rows = [("logs/20240301/2024030101_a.log", "x"), ("logs/20240301/east/2024030102_b.log", "y"),
+            ("logs/20240301/east/notes.log", "z"), ("logs/20240302/2024030200_a.log", "w")]
+    spark.createDataFrame(rows, "path string, value string").write.parquet(f"{tmp_path}/visit_lines.parquet")
+    reports = []
+    loaded = hourly_log_ingest(spark, str(tmp_path), reports=reports)
+    assert sorted(map(tuple, loaded.collect())) == [("x", "20240301", "01"), ("y", "20240301", "02")]
+    assert [r.path for r in reports[0].rejected_files.collect()] == ["logs/20240301/east/notes.log"]

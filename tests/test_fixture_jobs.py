@@ -210,19 +210,38 @@ def test_salted_joins_equal_plain_joins(spark, how):
     right = spark.createDataFrame(
         [("hot", "a"), ("hot", "b"), ("cold", "c"), ("new", "d"), (None, "e")], "key string, w string")
     hot = heavy_keys(left, "key", rows_per_task=50)
-    assert hot == {"hot": 300}
-    salted = keyed_join(left, right, "key", how, hot=hot, rows_per_task=50)
+    assert [tuple(r) for r in hot.collect()] == [("hot", 6)]
+    salted = keyed_join(left, right, "key", how, hot=hot)
     plain = keyed_join(left, right, "key", how)
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
 
 def test_hot_keys_without_partners_are_kept_once(spark):
+    from tallyflow.operators.skew import heavy_keys
+
     left = spark.createDataFrame([("hot", i) for i in range(100)] + [("x", 1)], "key string, v int")
     right = spark.createDataFrame([("x", "a")], "key string, w string")
-    joined = keyed_join(left, right, "key", "left", hot={"hot": 100}, rows_per_task=10)
+    joined = keyed_join(left, right, "key", "left", hot=heavy_keys(left, "key", rows_per_task=10))
     assert joined.count() == 101
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+def test_null_matches_null_where_asked(spark, how):
+    from tallyflow.operators.skew import heavy_keys
+
+    left = [(None, i) for i in range(200)] + [("a", 1), ("b", 2), ("", 3)]
+    right = [(None, "x"), (None, "y"), ("a", "z"), ("c", "w")]
+    frames = spark.createDataFrame(left, "key string, v int"), spark.createDataFrame(right, "key string, w string")
+    expected = [(k, v, w) for k, v in left for other, w in right if k == other]
+    if how in ("left", "full"):
+        expected += [("b", 2, None), ("", 3, None)]
+    if how in ("right", "full"):
+        expected += [("c", None, "w")]
+    for hot in (None, heavy_keys(frames[0], "key", rows_per_task=20)):
+        got = keyed_join(*frames, "key", how, hot=hot, null_safe=True)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_long_allow_lists_use_a_broadcast_table(spark, visit_lines):
     from tallyflow.operators.filters import LITERAL_LIST_LIMIT, filter_allow_list
     from tallyflow.sources.catalog import preview_rows

@@ -50,11 +50,13 @@ def test_word_count_combines_before_the_shuffle(spark, sf0001):
     assert "partial_count" in plan
 
 
-def test_hot_terms_are_salted(spark, sf001):
-    plain = executed_plan(terms.term_score_owner_join(spark, sf001))
-    salted = executed_plan(terms.term_score_owner_join(spark, sf001, rows_per_task=100))
-    assert "_salt" not in plain
-    assert "_salt" in salted and "Generate explode(sequence" in salted
+def test_hot_terms_are_salted_by_one_plan_at_every_size(spark, sf001):
+    shapes = []
+    for rows_per_task in (100, 1_000_000):
+        plan = executed_plan(terms.term_score_owner_left_join(spark, sf001, rows_per_task=rows_per_task))
+        assert "Generate explode(sequence" in plan
+        shapes.append([line.strip(" :+-").split(" ")[0] for line in plan.splitlines()])
+    assert shapes[0] == shapes[1]
 
 
 def test_uncut_ranking_totals_are_aggregated(spark, sf0001):

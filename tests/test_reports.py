@@ -70,15 +70,15 @@ def test_empty_watch_list(spark, sf0001):
     assert text_reports.watched_word_report(spark, sf0001, []).count() == 0
 
 
-def test_visitor_refresh_can_run_again(spark, sf001):
+def test_visitor_refresh_in_any_order_equals_a_fresh_start(spark, sf001):
     database = run_database(spark, "refresh_test")
 
-    def refresh(as_of):
-        changed = log_reports.nightly_visitor_refresh(spark, sf001, as_of, database)
-        return sorted(map(tuple, changed.collect())), sorted(map(tuple, spark.table(f"{database}.visitor_counts").collect()))
+    def refresh(as_of, into=None):
+        return sorted(map(tuple, log_reports.nightly_visitor_refresh(spark, sf001, as_of, into).collect()))
 
-    first = refresh("2024-03-15")
-    assert first[0] and refresh("2024-03-15") == first
-    # The next night builds on the stored visitors and equals a fresh start.
-    assert refresh("2024-03-16")[0] == sorted(
-        map(tuple, log_reports.nightly_visitor_refresh(spark, sf001, "2024-03-16").collect()))
+    # A skipped week, a repeated night, the next one, and an earlier one after them.
+    for as_of in ("2024-03-08", "2024-03-15", "2024-03-15", "2024-03-16", "2024-03-10"):
+        assert refresh(as_of, database) == refresh(as_of) != []
+    stored = sorted(map(tuple, spark.table(f"{database}.visitor_counts").collect()))
+    refresh("2024-03-16", database)
+    assert stored == sorted(map(tuple, spark.table(f"{database}.visitor_counts").collect()))

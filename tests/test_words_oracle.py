@@ -31,6 +31,9 @@ CASES = [
     (terms.term_cogroup, terms_sql.TERM_COGROUP_SQL, False),
     (terms.term_values, terms_sql.TERM_VALUES_SQL, True),
     (terms.term_score_totals, terms_sql.TERM_SCORE_TOTALS_SQL, False),
+    (terms.owner_score_totals, terms_sql.OWNER_SCORE_TOTALS_SQL, False),
+    (terms.term_typical_scores, terms_sql.TERM_TYPICAL_SCORES_SQL, False),
+    (terms.term_score_lists, terms_sql.TERM_SCORE_LISTS_SQL, False),
     (terms.common_terms, terms_sql.COMMON_TERMS_SQL, False),
     (terms.word_count_with_scores, terms_sql.WORD_COUNT_WITH_SCORES_SQL, False),
 ]
