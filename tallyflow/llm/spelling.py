@@ -124,7 +124,10 @@ def letter_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """(id, word) for every run of letters up to U+00FF in a text, A-Z in lower
     case; null and empty texts have none."""
     runs = F.regexp_extract_all(F.col(text_column), F.lit("[A-Za-zÀ-ÿ]+"), 0)
-    return docs.select(id_column, F.explode(runs).alias("word")).withColumn("word", F.translate("word", UPPER, UPPER.lower()))
+    # lower() is fast and right for ASCII words; in others it would change letters beyond A-Z.
+    ascii_only = F.octet_length("word") == F.char_length("word")
+    lower = F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", UPPER, UPPER.lower()))
+    return docs.select(id_column, F.explode(runs).alias("word")).withColumn("word", lower)
 
 
 def _cells(words: DataFrame, cell: int) -> dict[int, Node]:
