@@ -41,10 +41,28 @@ OTHER_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup "
     "promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Of these, words for parts whose own articles are not the page's article either.
+READER_WORDS = frozenset("comment comments disqus related replies".split())
+#: Words with which a name tells what a page has, not what the part is, as in has-sidebar.
+STATE_WORDS = frozenset("disabled enabled has no with without".split())
+#: Words for the article itself: its header holds the title.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+#: Whether a part is other than the article: no, by a name that an article inside overrules, or surely.
+ARTICLE, NAMED, OTHER = range(3)
 #: Elements that the start of another block or item closes.
 CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+def named_part(names: list[str]) -> int:
+    """What the class names, id and role of an element say about it."""
+    found: set[str] = set()
+    for name in names:
+        words = set(re.split(r"[^a-z]+", name))
+        if not words & STATE_WORDS:
+            found |= (words & OTHER_WORDS) - ({"header"} if words & ARTICLE_WORDS else set())
+    return OTHER if found & READER_WORDS else NAMED if found else ARTICLE
+
+
 @dataclass
 class Line:
     """A run of text without a block tag in it, and the elements around it."""
@@ -63,11 +81,11 @@ class LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.names = ["page"]
-        self.stack: list[tuple[str, int, bool]] = [("page", 0, False)]
+        self.stack: list[tuple[str, int, int]] = [("page", 0, ARTICLE)]
         self.lines = [Line((0,), False)]
 
     def _cut(self) -> None:
-        line = Line(tuple(number for name, number, _ in self.stack if name not in INLINE), self.stack[-1][2])
+        line = Line(tuple(number for name, number, _ in self.stack if name not in INLINE), self.stack[-1][2] != ARTICLE)
         if self.lines[-1].parts:
             self.lines.append(line)
         else:
@@ -96,15 +114,20 @@ class LineParser(HTMLParser):
             self._close({"p"}, frozenset({"td", "th", "li", "div", "section", "article", "main", "body"}))
             if tag in CLOSED_BY_SIBLING:
                 self._close(CLOSED_BY_SIBLING[tag], frozenset({"ul", "ol", "dl", "table"}))
-        marks = {word for name, value in attrs if name in ("class", "id", "role") and value
-                 for word in re.split(r"[^a-z]+", value.lower())}
+        names = [part for name, value in attrs if name in ("class", "id", "role") and value for part in value.lower().split()]
         hidden = any(name == "hidden" for name, _ in attrs)
         page_header = tag == "header" and not any(name in ("article", "main") for name, _, _ in self.stack)
-        other = tag in OTHER_PARTS or hidden or page_header or (
-            tag not in ("html", "body", "article", "main") and bool(marks & OTHER_WORDS))
+        around = self.stack[-1][2]
+        if tag in OTHER_PARTS or hidden or page_header:
+            other = OTHER
+        elif tag in ("html", "body", "article", "main"):
+            other = ARTICLE
+            around = around if around == OTHER else ARTICLE
+        else:
+            other = named_part(names)
         self.names.append(tag)
-        self.stack.append((tag, len(self.names) - 1, other or self.stack[-1][2]))
-        if tag in INLINE and not other:
+        self.stack.append((tag, len(self.names) - 1, max(other, around)))
+        if tag in INLINE and other == ARTICLE:
             self.lines[-1].tags += 1
         else:
             self._cut()

@@ -51,7 +51,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without its repeated passages of 400 bytes or more."""
     found = repeated_passages(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256",
+                        (F.col("n_removed") > 0).alias("has_repeats"))
 
 
 def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

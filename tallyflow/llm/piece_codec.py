@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain, repeat
 
 import numpy as np
@@ -33,6 +34,8 @@ from tallyflow.llm.text import text_slices, worker_value
 REMEMBERED, LONG = 300_000, 64
 #: Parts that are segmented side by side.
 TOGETHER = 50_000
+#: Length from which a part has an agenda of its own; side by side, each merge would go through all its symbols.
+LONGEST = 1000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -69,6 +72,7 @@ class PieceCodec:
         keys, costs, merged = zip(*pairs)
         self.pairs = np.array(keys, np.int64)
         self.costs, self.merged = np.array(costs, np.float64).astype(np.int64), np.array(merged, np.int64)
+        self.merges_of = dict(zip(keys, zip(self.costs.tolist(), merged)))
         texts = [name.replace(SPACE, " ").encode() if name in ids else b"" for name in vocabulary.names]
         for byte, i in vocabulary.bytes.items():
             texts[i] = bytes([byte])
@@ -144,6 +148,40 @@ class PieceCodec:
         merges = merges[np.argsort(of, kind="stable")]
         return self._packed(len(parts), done), merges, np.cumsum(np.bincount(of, minlength=len(parts)))
 
+    def segment_long(self, part: str, key: int) -> bytes:
+        """The packed ids of one long part under its key. The agenda is a priority
+        queue over linked symbols, so the work grows little faster than the part."""
+        symbols = self.chars[np.frombuffer(part.encode("utf-32-le"), np.uint32)]
+        n = len(symbols)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        costs, results = self._candidates(symbols[:-1], symbols[1:])
+        start = np.arange(n - 1)
+        costs[self._drops(np.uint64(key), _places(start, start + 1, start + 2))] = NEVER
+        some = np.flatnonzero(costs != NEVER)
+        queue = list(zip(costs[some].tolist(), some.tolist(), (some + 1).tolist(), (some + 2).tolist(), results[some].tolist()))
+        heapify(queue)
+        symbols = symbols.tolist()
+
+        def add(i: int, j: int) -> None:
+            """Queue the symbols that start at ``i`` and ``j`` unless their merge is skipped."""
+            found = self.merges_of.get(symbols[i] << 32 | symbols[j]) if symbols[i] >= 0 and symbols[j] >= 0 else None
+            if found and not self._drops(np.uint64(key), np.array([_places(i, j, after[j])]))[0]:
+                heappush(queue, (found[0], i, j, after[j], found[1]))
+
+        while queue:
+            _, i, j, end, result = heappop(queue)
+            if after[i] != j or after[j] != end:
+                continue
+            symbols[i], symbols[j] = result, None
+            after[i], after[j] = end, -1
+            if end < n:
+                before[end] = i
+                add(i, end)
+            if before[i] >= 0:
+                add(before[i], i)
+        left = np.array([symbol for symbol in symbols if symbol is not None], np.int64)
+        return self._packed(1, [(np.zeros(len(left), np.int64), left)])[0]
+
     def _packed(self, n: int, done: list[tuple[np.ndarray, np.ndarray]]) -> list[bytes]:
         word = np.concatenate([w for w, _ in done])
         symbol = np.concatenate([s for _, s in done])
@@ -225,6 +263,10 @@ class PieceCodec:
                 self._follow(known[i : i + 4 * TOGETHER], number, keys)
         found = [self.ids[n] if n >= 0 else b"" for n in number.tolist()]
         others = np.flatnonzero(number < 0)
+        long = np.fromiter((len(parts[n]) >= LONGEST for n in others.tolist()), bool, len(others))
+        for n in others[long].tolist():
+            found[n] = self.segment_long(parts[n], keys[n])
+        others = others[~long]
         for i in range(0, len(others), TOGETHER):
             some = others[i : i + TOGETHER]
             own = keys[some]

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ CLASSES = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"01234
            b"#*$%&|<>", b"\n", b" \t\r\v\f", bytes(range(128, 256)))
 #: Calibration steps between the lowest and the highest raw score.
 STEPS = 2000
-#: Most partial sums of the normal equations that reach the driver.
-MAX_PARTS = 64
+#: Parts of the examples; each is calibrated on by a fit to the others.
+FOLDS = 4
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
@@ -104,11 +105,49 @@ def statistics_column(text: Column) -> Column:
     return compute(text.cast("string"))
 
 
+def normal_equations(examples: DataFrame, model: QualityModel) -> np.ndarray:
+    """For each fold of ``examples`` (statistics, label, fold), the products of
+    all features with each other and with the label. Every task sums up its own
+    rows; the sums are added row by row of the matrix, so however many tasks
+    there are, one matrix for each fold reaches the driver."""
+    size = len(model.shifts) + 1
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((FOLDS, size, size + 1))
+        for batch in batches:
+            z = model.features(_matrix(batch.column(0), len(model.mean)))
+            products = np.column_stack([z, np.asarray(batch.column(1), dtype=float)])
+            folds = np.asarray(batch.column(2))
+            for fold in range(FOLDS):
+                totals[fold] += z[folds == fold].T @ products[folds == fold]
+        part = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(FOLDS * size), pa.int32()), pa.array([part] * FOLDS * size, pa.int32()),
+             pa.array([row.tobytes() for row in totals.reshape(-1, size + 1)], pa.binary())], ["row", "part", "total"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        # In a fixed order, so that repeated runs round alike.
+        parts = rows.sort_by("part")["total"].to_pylist()
+        return pa.table([rows["row"][:1], pa.array([sum(map(np.frombuffer, parts)).tobytes()], pa.binary())], ["row", "total"])
+
+    parts = examples.select("statistics", "label", "fold").mapInArrow(multiply, "row int, part int, total binary")
+    found = parts.groupBy("row").applyInArrow(add, "row int, total binary").collect()
+    return np.array([np.frombuffer(r["total"]) for r in sorted(found)]).reshape(FOLDS, size, size + 1)
+
+
+def ridge_weights(total: np.ndarray, ridge: float) -> np.ndarray:
+    """The ridge solution of normal equations whose last feature is constant."""
+    penalty = ridge * total[-1, -2] * np.eye(len(total))
+    penalty[-1, -1] = 1e-9
+    return np.linalg.solve(total[:, :-1] + penalty, total[:, -1])
+
+
 def fit_quality(examples: DataFrame, features: int = 200, ridge: float = 1e-3, seed: int = 11) -> QualityModel:
     """Fit a model to ``examples`` (statistics, label 0 or 1), all of them.
 
-    Every fourth example (by hash of its statistics) is kept from the ridge
-    fit and calibrates it."""
+    Calibration needs scores of examples that the fit has not seen. The
+    examples are therefore dealt into folds (by hash of their statistics), and
+    each is scored by a fit to the other folds."""
     examples = examples.where(F.col("label").isin(0, 1) & F.col("statistics").isNotNull())
     n, positive = examples.agg(F.count(F.lit(1)), F.avg("label")).first()
     if not n or positive in (0.0, 1.0):
@@ -118,30 +157,20 @@ def fit_quality(examples: DataFrame, features: int = 200, ridge: float = 1e-3, s
     rng = np.random.default_rng(seed)
     model = QualityModel(float(positive), np.array(moments[:width]), np.maximum(np.array(moments[width:]), 1e-6),
                          rng.normal(size=(width, features)) / math.sqrt(width), rng.uniform(0, 2 * math.pi, features))
-    held = F.pmod(F.xxhash64("statistics"), F.lit(4)) == 0
-
-    def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((features + 1, features + 2))
-        for batch in batches:
-            z = model.features(_matrix(batch.column(0), width))
-            total += z.T @ np.column_stack([z, np.asarray(batch.column(1), dtype=float)])
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
-
-    parts = examples.where(~held).select("statistics", "label").repartition(max(1, min(MAX_PARTS, n // 20_000)))
-    total = sum(np.frombuffer(r["total"]).reshape(features + 1, -1)
-                for r in parts.mapInArrow(normal_equations, "total binary").collect())
-    penalty = ridge * total[-1, -2] * np.eye(features + 1)
-    penalty[-1, -1] = 1e-9
-    model.weights = np.linalg.solve(total[:, :-1] + penalty, total[:, -1])
+    examples = examples.withColumn("fold", F.pmod(F.xxhash64("statistics"), F.lit(FOLDS)).cast("int"))
+    totals = normal_equations(examples, model)
+    model.weights = ridge_weights(totals.sum(axis=0), ridge)
+    others = np.array([ridge_weights(totals.sum(axis=0) - total, ridge) for total in totals])
 
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = np.round((model.raw_scores(_matrix(batch.column(0), width)) + 1) / 3 * STEPS).astype(np.int64)
+            own = others[np.asarray(batch.column(2))]
+            raw = np.clip((model.features(_matrix(batch.column(0), width)) * own).sum(axis=1), -1, 2)
+            step = np.round((raw + 1) / 3 * STEPS).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(step), batch.column(1)], ["step", "label"])
 
     kind = examples.schema["label"].dataType.simpleString()
-    calibration = examples.where(held) if n >= 2000 else examples
-    found = calibration.select("statistics", "label").mapInArrow(steps, f"step bigint, label {kind}").groupBy("step").agg(
+    found = examples.select("statistics", "label", "fold").mapInArrow(steps, f"step bigint, label {kind}").groupBy("step").agg(
         F.count(F.lit(1)).alias("n"), F.avg("label").alias("share")).orderBy("step").collect()
     model.raw = np.array([r["step"] for r in found]) * 3 / STEPS - 1
     model.calibrated = isotonic(np.array([r["share"] for r in found]), np.array([r["n"] for r in found], float))

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.session import new_run_dir
+from tallyflow.session import new_run_dir, session_conf
 
 T = TypeVar("T")
 
@@ -31,12 +31,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     later steps neither repeat its work nor depend on the executors that did it."""
     spark = df.sparkSession
     path = new_run_dir(spark, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    # Rows go to Python workers in batches; a thousand whole texts are enough for one.
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1,
-                max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each slice holds about ``max_bytes`` of text
     (one longer text makes a slice of its own)."""
     for batch in batches:

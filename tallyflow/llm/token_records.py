@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.text import text_slices, utf8_buffer, worker_value
@@ -107,9 +107,21 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder given as a path or an address, and its path there."""
-    return fs.FileSystem.from_uri(folder) if re.match(r"\w+:", folder) else (fs.LocalFileSystem(), folder)
+def full_address(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme and host that Spark reads it from, which for a
+    plain path are those of the default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return path.getFileSystem(conf).makeQualified(path).toString()
+
+
+def open_folder(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder given by its full address, and its path there.
+    Spark's names for object stores and mounts are changed to what Arrow knows."""
+    scheme, _, rest = address.partition(":")
+    if scheme in ("file", "dbfs"):
+        return fs.LocalFileSystem(), ("/dbfs" if scheme == "dbfs" else "") + "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri({"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + ":" + rest)
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
@@ -128,7 +140,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_value(("encoder", tokenizer), lambda: WordEncoder(tokenizer))
         end = encoder._packed([end_id])
-        store, path = open_folder(folder)
+        store, path = open_folder(address)
         store.create_dir(path, recursive=True)
         context = TaskContext.get()
         name = f"part-{context.partitionId():06d}.records"
@@ -152,6 +164,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
         store.move(unfinished, f"{path}/{name}")
 
     spark = docs.sparkSession
+    address = full_address(spark, folder)
     kind = docs.schema[id_column].dataType.simpleString()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
@@ -165,9 +178,10 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
     """The ids of the documents in ``index`` (all or any of its rows), read
     from the record files: the index's columns and ``ids``, an array."""
     columns = index.columns
+    address = full_address(index.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = open_folder(folder)
+        store, path = open_folder(address)
         opened, file = None, None
         for batch in batches:
             for start in range(0, batch.num_rows, 256):

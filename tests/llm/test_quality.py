@@ -3,11 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.llm.mixing import mix_sources, target_words
-from tallyflow.llm.quality_model import isotonic, quality_scores
+from tallyflow.llm.quality_model import fit_quality, isotonic, quality_scores
 from tallyflow.llm.quality_rules import common_words, quality_rules
 
 
@@ -97,3 +98,15 @@ def test_mix_meets_its_targets_and_repeats(spark):
 def test_odd_and_missing_documents(odd_docs, operator):
     assert operator(odd_docs).count() == odd_docs.count()
     assert operator(odd_docs.where("false")).count() == 0
+
+
+def test_weights_equal_a_direct_solution(spark):
+    rng = np.random.default_rng(5)
+    statistics = rng.normal(size=(300, 14))
+    labels = (statistics[:, 0] + 0.3 * rng.normal(size=300) > 0).astype(int)
+    rows = [(x.tolist(), int(y)) for x, y in zip(statistics, labels)]
+    for partitions in (1, 9):
+        model = fit_quality(spark.createDataFrame(rows, "statistics array<double>, label int").repartition(partitions), features=20)
+        z = model.features(statistics)
+        penalty = np.diag([1e-3 * len(z)] * 20 + [1e-9])
+        assert np.allclose(model.weights, np.linalg.solve(z.T @ z + penalty, z.T @ labels), atol=1e-8)
