@@ -1,7 +1,10 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes what the one before kept. All but the last return documents
-with the columns they came with; the source mix adds the number of each copy.
+with the columns they came with; the source mix adds ``copy_number``, the number
+of each copy, in place of a column of that name. Null text counts as empty, equal
+rows are copies like any others, texts of any length are treated as a whole, and
+an empty table goes through every stage as one.
 """
 
 from __future__ import annotations

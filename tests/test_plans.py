@@ -50,13 +50,10 @@ def test_word_count_combines_before_the_shuffle(spark, sf0001):
     assert "partial_count" in plan
 
 
-def test_hot_terms_are_salted_by_one_plan_at_every_size(spark, sf001):
-    shapes = []
+def test_terms_are_salted_however_few_are_hot(spark, sf001):
     for rows_per_task in (100, 1_000_000):
         plan = executed_plan(terms.term_score_owner_left_join(spark, sf001, rows_per_task=rows_per_task))
-        assert "Generate explode(sequence" in plan
-        shapes.append([line.strip(" :+-").split(" ")[0] for line in plan.splitlines()])
-    assert shapes[0] == shapes[1]
+        assert plan.count("Generate explode(sequence") == 2
 
 
 def test_uncut_ranking_totals_are_aggregated(spark, sf0001):
