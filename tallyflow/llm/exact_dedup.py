@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.text import stored, text_slices, utf8_buffer
+from tallyflow.llm.text import forget_worker_values, stored, text_slices, utf8_buffer
 
 #: Keys that a bucket may hold before it is split.
 BUCKET_KEYS = 500
@@ -43,6 +43,7 @@ def single_spaced(data: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, id, key, digest, text): the text only where the task has not
     seen that digest before."""
+    forget_worker_values()
     seen: set[bytes] = set()
     for batch in text_slices(batches, column=2):
         text, ends = single_spaced(*utf8_buffer(batch.column(2)))

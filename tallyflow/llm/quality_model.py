@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.text import stored, utf8_buffer
+from tallyflow.llm.text import forget_worker_values, stored, utf8_buffer
 
 #: Byte classes whose shares describe a text.
 CLASSES = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?'\"()-", b"!",
@@ -99,6 +99,7 @@ def statistics_column(text: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def compute(texts: pa.Array) -> pa.Array:
+        forget_worker_values()
         parts = [text_statistics(texts.slice(i, 1000)) for i in range(0, len(texts), 1000)]
         return pa.array([row for part in parts for row in part], pa.list_(pa.float64()))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.components import connected_components
-from tallyflow.llm.text import stored, text_slices
+from tallyflow.llm.text import forget_worker_values, stored, text_slices
 
 SEED = 42
 
@@ -49,6 +49,7 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle: int
     a text without words has fingerprint zero."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_worker_values()
         for batch in text_slices(batches):
             values = [simhash(text, shingle) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["id", "fingerprint"])

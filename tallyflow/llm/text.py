@@ -62,12 +62,22 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _worker_values() -> dict:
+    return sys.modules.setdefault("tallyflow_worker_values", types.ModuleType("tallyflow_worker_values")).__dict__.setdefault("kept", {})
+
+
 def worker_value(key: Hashable, make: Callable[[], T]) -> T:
     """The value that this Python process keeps under ``key``, made on first
     use. Spark gives a worker process many tasks; a tokenizer, and what it has
     learnt about frequent words, then serves the later ones too."""
-    name = "tallyflow_worker_values"
-    kept = sys.modules.setdefault(name, types.ModuleType(name)).__dict__.setdefault("kept", {})
+    kept = _worker_values()
     if key not in kept:
         kept[key] = make()
     return kept[key]
+
+
+def forget_worker_values() -> None:
+    """Free what this Python process has kept for other operators. The same
+    processes serve all stages of a session, so operators that need no tokenizer
+    call this before they read texts."""
+    _worker_values().clear()
