@@ -72,6 +72,9 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     close to each other, so linking each to the smallest of them says it all."""
     if max_bits % 2:
         raise ValueError("max_bits must be even: a ball has half that radius")
+    # Fingerprints are small but their balls are not, so they are dealt to all tasks first.
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = distinct.repartition(parts, "fingerprint")
     masks = F.array(*[F.lit(mask) for mask in ball_masks(max_bits // 2)])
     values = distinct.select("fingerprint", F.explode(masks).alias("mask")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Hashable, Iterator
@@ -80,4 +81,10 @@ def forget_worker_values() -> None:
     """Free what this Python process has kept for other operators. The same
     processes serve all stages of a session, so operators that need no tokenizer
     call this before they read texts."""
-    _worker_values().clear()
+    kept = _worker_values()
+    if kept:
+        kept.clear()
+        # glibc keeps freed memory for the process unless told to give it back.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
