@@ -147,7 +147,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
         unfinished = f"{path}/.{name}-{context.taskAttemptId()}"
         offset = before = 0
         with store.open_output_stream(unfinished) as out:
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, max_bytes=8 << 20):
                 data, ends = utf8_buffer(batch.column(1))
                 text = data.tobytes()
                 lengths, counts = [], []
