@@ -30,16 +30,16 @@ VISIT_LINE_SCHEMA = "path STRING, value STRING"
 
 def stream_table(
     spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parquet files that arrive under ``path`` (a folder or glob) as a stream of
-    rows. A batch takes at most so many files, or files of about so many bytes
-    (such as "10g"); the latter suits files of uneven size."""
+    rows. A batch takes at most so many files, or files of about so many bytes;
+    the latter suits files of uneven size."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 
