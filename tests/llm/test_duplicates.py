@@ -10,13 +10,15 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tallyflow.llm.components import connected_components
-from tallyflow.llm.exact_dedup import exact_duplicates, grow_directory
+from tallyflow.llm.exact_dedup import RecentTexts, exact_duplicates, grow_directory
 from tallyflow.llm.repeats import repeated_passages
 from tallyflow.llm.simhash import fingerprint_links, near_duplicates
 
 
-def test_exact_groups(odd_docs):
-    got = exact_duplicates(odd_docs).collect()
+@pytest.mark.parametrize("options", [{}, {"capacity": 1}, {"key_bits": 1}, {"capacity": 1, "key_bits": 3}])
+def test_exact_groups(odd_docs, options):
+    """Texts that share a key stay apart, in however many buckets."""
+    got = exact_duplicates(odd_docs, **options).collect()
     texts = [(r.doc_id, re.sub("[ \t-\r]+", " ", r.text or "")) for r in odd_docs.collect()]
     sizes = Counter(text for _, text in texts)
     first = {}
@@ -28,6 +30,15 @@ def test_exact_groups(odd_docs):
     assert len(kept) == len(sizes) and set(kept.values()) == {1}
 
 
+def test_recent_texts_keep_what_comes_again():
+    recent = RecentTexts(max_bytes=1000)
+    assert recent.first_row(b"often", 0) == 0
+    for row in range(1, 100):
+        assert recent.first_row(b"%d" % row, row) == row
+        assert recent.first_row(b"often", row) == 0
+    assert recent.first_row(b"1", 100) == 100 and len(recent.new) + len(recent.old) < 30
+
+
 def test_directory_splits_overfull_buckets_only():
     assert grow_directory({0: 3, 1: 3, 6: 1}, depth=3, capacity=4) == [0, 1, 2, 2, 3, 3, 3, 3]
     assert grow_directory({}, depth=2) == [0, 0, 0, 0]
