@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -65,9 +66,9 @@ def named_part(names: list[str]) -> int:
 
 @dataclass
 class Line:
-    """A run of text without a block tag in it, and the elements around it."""
+    """A run of text without a block tag in it, and the element it stands in."""
 
-    path: tuple[int, ...]
+    element: int
     other: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -76,16 +77,20 @@ class Line:
 
 
 class LineParser(HTMLParser):
-    """Collects the lines of a page; ``names`` lists its elements by number."""
+    """Collects the lines of a page. Its block elements are numbered in page
+    order: ``names`` and ``parents`` list their names and the elements around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.names = ["page"]
+        self.names, self.parents = ["page"], [0]
+        # Open elements: name, the innermost block element up to here, and what the part is.
         self.stack: list[tuple[str, int, int]] = [("page", 0, ARTICLE)]
-        self.lines = [Line((0,), False)]
+        self.open: Counter[str] = Counter()
+        self.lines = [Line(0, False)]
 
     def _cut(self) -> None:
-        line = Line(tuple(number for name, number, _ in self.stack if name not in INLINE), self.stack[-1][2] != ARTICLE)
+        _, element, part = self.stack[-1]
+        line = Line(element, part != ARTICLE)
         if self.lines[-1].parts:
             self.lines.append(line)
         else:
@@ -94,8 +99,11 @@ class LineParser(HTMLParser):
             self.lines[-1] = line
 
     def _close(self, names: set[str] | frozenset[str], barrier: frozenset[str] = frozenset()) -> bool:
+        if not any(self.open[name] for name in names):
+            return False
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth][0] in names:
+                self.open.subtract(name for name, _, _ in self.stack[depth:])
                 del self.stack[depth:]
                 return True
             if self.stack[depth][0] in barrier:
@@ -116,8 +124,8 @@ class LineParser(HTMLParser):
                 self._close(CLOSED_BY_SIBLING[tag], frozenset({"ul", "ol", "dl", "table"}))
         names = [part for name, value in attrs if name in ("class", "id", "role") and value for part in value.lower().split()]
         hidden = any(name == "hidden" for name, _ in attrs)
-        page_header = tag == "header" and not any(name in ("article", "main") for name, _, _ in self.stack)
-        around = self.stack[-1][2]
+        page_header = tag == "header" and not self.open["article"] and not self.open["main"]
+        _, element, around = self.stack[-1]
         if tag in OTHER_PARTS or hidden or page_header:
             other = OTHER
         elif tag in ("html", "body", "article", "main"):
@@ -125,8 +133,12 @@ class LineParser(HTMLParser):
             around = around if around == OTHER else ARTICLE
         else:
             other = named_part(names)
-        self.names.append(tag)
-        self.stack.append((tag, len(self.names) - 1, max(other, around)))
+        if tag not in INLINE:
+            self.names.append(tag)
+            self.parents.append(element)
+            element = len(self.names) - 1
+        self.open[tag] += 1
+        self.stack.append((tag, element, max(other, around)))
         if tag in INLINE and other == ARTICLE:
             self.lines[-1].tags += 1
         else:
@@ -145,7 +157,7 @@ class LineParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.lines[-1].parts.append(data)
-        if any(name == "a" for name, _, _ in self.stack):
+        if self.open["a"]:
             self.lines[-1].linked += len(data.strip())
 
 
@@ -183,7 +195,7 @@ def link_lists(names: list[str], lines: list[tuple[Line, str]], ratios: list[flo
     aside, that are mostly links, hold at least two and have a mean ratio below
     ``border``. A link between long paragraphs has a higher one and stays."""
     found: set[int] = set()
-    linked = [2 * line.linked > len(text) and names[line.path[-1]] not in HEADINGS for line, text in lines]
+    linked = [2 * line.linked > len(text) and names[line.element] not in HEADINGS for line, text in lines]
     for is_list, run in groupby(range(len(lines)), linked.__getitem__):
         places = list(run)
         if is_list and sum(max(1, lines[i][0].links) for i in places) > 1 and (
@@ -192,7 +204,8 @@ def link_lists(names: list[str], lines: list[tuple[Line, str]], ratios: list[flo
     return found
 
 
-def article_lines(core: int, names: list[str], lines: list[tuple[Line, str]]) -> list[tuple[Line, str]]:
+def article_lines(core: int, names: list[str], parents: list[int],
+                  lines: list[tuple[Line, str]]) -> list[tuple[Line, str]]:
     """The lines of the whole article, given an element that holds most of it.
 
     The article is the outermost ``article`` or ``main`` around ``core``,
@@ -200,26 +213,34 @@ def article_lines(core: int, names: list[str], lines: list[tuple[Line, str]]) ->
     outermost element with other text beside ``core``, not counting parts that
     are mostly links. Right under the body, where sites put lines of their own,
     only headings and paragraphs count."""
-    path = next(line.path for line, _ in lines if core in line.path)
-    around = path[: path.index(core) + 1]
+    around = [core]
+    while around[-1]:
+        around.append(parents[around[-1]])
+    around.reverse()
+    known = set(around)
     marked = [element for element in around if names[element] in ("article", "main")]
+    # For each element: the innermost one that it shares with ``core``, the part
+    # of that one which it belongs to, and whether another article holds it.
+    shared, part, foreign = [0], [0], [False]
+    for element, parent in enumerate(parents[1:], 1):
+        shared.append(element if element in known else shared[parent])
+        part.append(element if element in known or parent in known else part[parent])
+        foreign.append(element not in known and (foreign[parent] or names[element] == "article"))
     if marked:
-        own = {element for element in marked if names[element] == "article"}
-        return [(line, text) for line, text in lines if marked[0] in line.path and (
-            not own or max(own) in line.path or all(names[e] != "article" or e in own for e in line.path))]
-    for depth, parent in enumerate(around[:-1]):
-        plain: dict[int, int] = {}
-        counted = set()
-        for line, text in lines:
-            if parent in line.path and around[depth + 1] not in line.path:
-                part = line.path[depth + 1] if line.path[-1] != parent else parent
-                plain[part] = plain.get(part, 0) + len(text) - 2 * line.linked
-                if names[parent] not in ("page", "html", "body") or names[line.path[-1]] in PROSE:
-                    counted.add(part)
-        if any(plain[part] > 0 for part in counted):
-            core = parent
-            break
-    return [(line, text) for line, text in lines if core in line.path]
+        # Lines within the innermost article around the core are its own, articles and all.
+        inner = max((element for element in marked if names[element] == "article"), default=None)
+        return [(line, text) for line, text in lines if shared[line.element] >= marked[0] and (
+            inner is None or shared[line.element] >= inner or not foreign[line.element])]
+    plain: Counter[int] = Counter()
+    counted = set()
+    for line, text in lines:
+        beside = shared[line.element]
+        if beside != core:
+            plain[part[line.element]] += len(text) - 2 * line.linked
+            if names[beside] not in ("page", "html", "body") or names[line.element] in PROSE:
+                counted.add(part[line.element])
+    outermost = min((shared[element] for element in counted if plain[element] > 0), default=core)
+    return [(line, text) for line, text in lines if shared[line.element] >= outermost]
 
 
 def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
@@ -236,17 +257,23 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
         return ""
     ratios = smoothed([max(0, len(text) - line.linked) / line.tags for line, text in lines], sigma)
     border = content_threshold(ratios)
-    # A table cell with blocks in it is part of the page's layout; other cells hold data.
-    layout = {outer for line, _ in lines for outer in line.path[:-1] if parser.names[outer] in ("td", "th")}
-    held: dict[int, int] = {}
+    names, parents = parser.names, parser.parents
+    held = [0] * len(names)
     for (line, text), ratio in zip(lines, ratios):
-        for element in line.path if ratio >= border else ():
-            if parser.names[element] not in TEXT_BLOCKS or element in layout:
-                held[element] = held.get(element, 0) + len(text)
-    # Elements are numbered in page order, so of those that hold enough the last is the innermost.
-    core = max((element for element, size in held.items() if size >= share * held[0]), default=0)
-    listed = {id(lines[i][0]) for i in link_lists(parser.names, lines, ratios, border)}
-    return "\n".join(text for line, text in article_lines(core, parser.names, lines) if id(line) not in listed)
+        held[line.element] += len(text) if ratio >= border else 0
+    # Elements are numbered in page order, so each comes after the one around it.
+    filled = {line.element for line, _ in lines}
+    outer = set()
+    for element in range(len(names) - 1, 0, -1):
+        held[parents[element]] += held[element]
+        if element in filled or element in outer:
+            outer.add(parents[element])
+    # A table cell with blocks in it is part of the page's layout; other cells hold data.
+    # Of the elements that hold enough, the last is the innermost.
+    core = max(element for element, name in enumerate(names) if held[element] >= share * held[0] and (
+        name not in TEXT_BLOCKS or name in ("td", "th") and element in outer))
+    listed = {id(lines[i][0]) for i in link_lists(names, lines, ratios, border)}
+    return "\n".join(text for line, text in article_lines(core, names, parents, lines) if id(line) not in listed)
 
 
 def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",

@@ -56,3 +56,8 @@ def test_wrappers_named_after_other_parts_keep_the_article(wrapper):
     story = f'<article><div class="entry-header"><h1>Title</h1></div><p>{body}</p><div class="post-comments"><p>{body}</p></div></article>'
     aside = f'<div class="site-footer"><p>{body}</p></div><div class="comments"><article class="comment"><p>{body}</p></article></div>'
     assert main_text(wrapper % (story + aside)).split("\n") == ["Title", body.strip()]
+
+
+def test_deeply_nested_elements():
+    """Twenty thousand elements that nobody closed take no longer than as many in a row."""
+    assert main_text("<div>one line" * 20_000 + "</section>" * 20_000) == "\n".join(["one line"] * 20_000)
