@@ -14,7 +14,7 @@ same however many there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.filters import null_safe_equal
@@ -47,15 +47,19 @@ def salted_join(
     how: str = "inner",
     null_safe: bool = False,
     seed: int = 17,
+    spread_by: Column | None = None,
 ) -> DataFrame:
     """Join on ``key`` with the ``hot`` keys of ``large`` salted; ``how`` is
-    ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe`` a null key
-    matches null keys.
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe`` a
+    null key matches null keys.
 
-    The salt of a large-side row is drawn from a generator seeded per task,
-    so a recomputed task assigns the same salts to the same rows."""
+    The salt of a large-side row follows from ``spread_by``, a whole number
+    such as the hash of a row's id. Without it the salt is drawn from a
+    generator seeded per task: a recomputed task then assigns the same salts
+    only if it reads its rows in the same order, as from files."""
     spread = _with_salts(large, key, hot)
-    spread = spread.withColumn("_salt", F.floor(F.rand(seed) * F.col("_salts")).cast("int")).drop("_salts")
+    salt = F.floor(F.rand(seed) * F.col("_salts")) if spread_by is None else F.pmod(spread_by, F.col("_salts"))
+    spread = spread.withColumn("_salt", salt.cast("int")).drop("_salts")
     copied = _with_salts(other, key, hot).withColumnRenamed(key, "_key")
     copied = copied.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     same_key = null_safe_equal(F.col(key), F.col("_key")) if null_safe else F.col(key) == F.col("_key")

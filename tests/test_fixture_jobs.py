@@ -216,6 +216,16 @@ def test_salted_joins_equal_plain_joins(spark, how):
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salts_may_follow_from_a_row(spark, how):
+    from tallyflow.operators.skew import heavy_keys, salted_join
+
+    left = spark.createDataFrame([("hot", i) for i in range(90)] + [("lone", i) for i in range(40)] + [("x", -1)], "key string, v int")
+    right = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("x", "c"), ("y", "d")], "key string, w string")
+    salted = salted_join(left, right, "key", heavy_keys(left, "key", rows_per_task=20), how, spread_by=F.col("v"))
+    assert sorted(salted.collect()) == sorted(left.join(right, "key", how).collect())
+
+
 def test_hot_keys_without_partners_are_kept_once(spark):
     from tallyflow.operators.skew import heavy_keys
 
