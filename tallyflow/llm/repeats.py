@@ -17,6 +17,7 @@ for the next step, so the work follows the number of such ends.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.text import stored, text_slices
+from tallyflow.operators.skew import salted_join
 
 BASE = 0x9E3779B97F4A7C15
 #: Starts in a range after each split; the last ranges are single strings.
@@ -93,12 +95,20 @@ def _rows(row: list[int], first: list[np.ndarray], core: list[np.ndarray], span:
 def _settled(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ranges (row, first) all of whose strings occur elsewhere, and those to
     split: the ones still open, and of settled ranges with the same core one
-    for each span, for the open ones to be compared with."""
-    both = ranges.select(F.explode(F.array_distinct(F.array("core", "span"))).alias("hash")).where("hash <> 0")
-    again = both.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    again = stored(again, "repeated-hashes")
-    common = ranges.join(again.withColumnRenamed("hash", "core"), "core", "left_semi")
-    marked = common.join(again.select(F.col("hash").alias("span"), F.lit(True).alias("whole")), "span", "left")
+    for each span, for the open ones to be compared with.
+
+    A hash that more ranges share than a task gets on average, such as that of
+    a notice on every page, is dealt to several tasks. There are at most twice
+    as many such hashes as tasks."""
+    both = ranges.select(F.explode(F.array_distinct(F.array("core", "span"))).alias("hash"))
+    counts = stored(both.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-hashes")
+    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair = max(1, math.ceil(ranges.count() / tasks))
+    hot = counts.where(F.col("n") > fair).select(F.col("hash").alias("_hot"), F.ceil(F.col("n") / fair).cast("int").alias("_salts"))
+    again, place = counts.where("hash <> 0"), F.xxhash64("row", "first")
+    common = salted_join(ranges, again.select(F.col("hash").alias("core")), "core", hot, "left_semi", spread_by=place)
+    spans = again.select(F.col("hash").alias("span"), F.lit(True).alias("whole"))
+    marked = salted_join(common, spans, "span", hot, "left", spread_by=place)
     marked = stored(marked.withColumn("whole", F.coalesce("whole", F.lit(False))), "settled-ranges")
     whole, left = marked.where("whole"), marked.where("not whole")
     kinds = whole.groupBy("core", "span").agg(F.max("row").alias("row"), F.max_by("first", "row").alias("first"))
