@@ -22,29 +22,41 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.text import stored, words_of
 from tallyflow.operators.joins import broadcast_if_small
+from tallyflow.operators.ranking import row_number_by_group
 
 #: Documents that one task balances together.
 GROUP_ROWS = 1000
+#: Sources that one task puts in order.
+SOURCES_PER_TASK = 100_000
 EPSILON = 1e-9
 
 
-def target_words(sizes: Sequence[float], weights: Sequence[float], share: float, most: float) -> list[float]:
-    """Words wanted of each source: ``share`` times all words, dealt out by
-    weight. A source gives at most ``most`` times its size; what is above that
-    is dealt out again among the others until none is above."""
-    limits = [most * size for size in sizes]
-    targets = [0.0] * len(sizes)
-    free, rest = set(range(len(sizes))), share * sum(sizes)
-    while free:
-        each = rest / sum(weights[i] for i in free)
-        full = {i for i in free if each * weights[i] >= limits[i]}
-        for i in full or free:
-            targets[i] = limits[i] if full else each * weights[i]
-        if not full:
-            break
-        free -= full
-        rest -= sum(limits[i] for i in full)
-    return targets
+def source_targets(sources: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """``sources`` (name, source_size) with ``place``, from 0 by code point and
+    null last, and ``target``, the words wanted of each.
+
+    ``share`` times all words are dealt out by weight; the weights go to the
+    sources in order and repeat. A source gives at most ``most`` times its
+    size, and what is above that is dealt out again among the others until none
+    is above. Each round is one aggregation, from which a row for each weight
+    comes back, however many sources there are."""
+    spark, slices = sources.sparkSession, math.ceil(sources.count() / SOURCES_PER_TASK)
+    placed = row_number_by_group(sources, F.lit(0), F.col("name").asc_nulls_last(), "place", "range", max(1, slices), "bigint")
+    placed = stored(placed.withColumn("place", F.col("place") - 1), "source-places")
+    turn = F.pmod("place", F.lit(len(weights))).cast("int")
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), turn)
+    limit = F.col("source_size") * F.lit(float(most))
+    each, known = 0.0, -1
+    while True:
+        full = F.lit(each) * weight >= limit
+        rows = placed.groupBy(turn.alias("turn")).agg(
+            F.sum("source_size").alias("size"), F.count_if(full).alias("full"), F.count_if(~full).alias("free"),
+            F.coalesce(F.sum(F.when(full, F.col("source_size"))), F.lit(0)).alias("given")).orderBy("turn").collect()
+        free = sum(row["free"] * weights[row["turn"]] for row in rows)
+        if not free or sum(row["full"] for row in rows) <= known:
+            return placed.withColumn("target", F.when(full, limit).otherwise(F.lit(each) * weight))
+        known = sum(row["full"] for row in rows)
+        each = (share * sum(row["size"] for row in rows) - most * sum(row["given"] for row in rows)) / free
 
 
 def flight(chances: list[float], sizes: list[float], rng: random.Random) -> list[int]:
@@ -111,7 +123,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Returns one row per input row: the id, size (its words), source_size (words
     of its source), target (words wanted of its source), copies and taken (size
     times copies). ``weights`` go to the sources in code point order, a null
-    source last, and repeat. See :func:`target_words` for ``share`` and
+    source last, and repeat. See :func:`source_targets` for ``share`` and
     ``most``; no row is taken more than ``most`` times, rounded up. Null text
     has no words, a source without words gives nothing, and further columns
     are not read. The same rows and seed always give the same mix.
@@ -119,24 +131,19 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     sized = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
         F.col(source_column).alias("source"), F.size(words_of(F.col(text_column))).cast("bigint").alias("size")), "sizes")
-    # One row for each source, which the mix weighs one by one.
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")).collect()
-    totals.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
-    targets = target_words([r["source_size"] for r in totals],
-                           [weights[i % len(weights)] for i in range(len(totals))], share, most)
-    table = [(i, r["source"], r["source_size"], t, max(1, math.ceil(r["n"] / group_rows)))
-             for i, (r, t) in enumerate(zip(totals, targets))]
-    sources = sized.sparkSession.createDataFrame(
-        table, "place int, name string, source_size bigint, target double, buckets bigint")
+    totals = stored(sized.groupBy(F.col("source").alias("name")).agg(
+        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n")), "source-sizes")
+    buckets = F.greatest(F.ceil(F.col("n") / group_rows), F.lit(1)).cast("bigint")
+    sources = stored(source_targets(totals, weights, share, most).withColumn("buckets", buckets).drop("n"), "source-targets")
     rows = sized.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("name")))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rows = rows.withColumn("copies", F.floor(rate + EPSILON)).withColumn("chance", F.greatest(rate - F.col("copies"), F.lit(0.0)))
 
-    fields = "row bigint, tie bigint, place int, size bigint, chance double, bucket bigint, buckets bigint"
+    fields = "row bigint, tie bigint, place bigint, size bigint, chance double, bucket bigint, buckets bigint"
     open_rows = rows.where(F.col("chance") > EPSILON).select(
         "row", F.xxhash64("id").alias("tie"), "place", "size", "chance",
         F.pmod(F.xxhash64("id", "size"), "buckets").alias("bucket"), "buckets")
-    picked, most_buckets = [], max((t[4] for t in table), default=0)
+    picked, most_buckets = [], sources.agg(F.max("buckets")).first()[0] or 0
     while most_buckets:
         moved = stored(open_rows.groupBy("place", "bucket").applyInPandas(_balance(seed), fields), "mix-round")
         picked.append(moved.where("chance = 1").select("row"))

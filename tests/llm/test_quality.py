@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.llm.mixing import mix_sources, target_words
+from tallyflow.llm.mixing import mix_sources, source_targets
 from tallyflow.llm.quality_model import fit_quality, isotonic, quality_scores
 from tallyflow.llm.quality_rules import common_words, quality_rules
 
@@ -76,9 +76,32 @@ def test_isotonic_pools_falling_neighbours():
     assert isotonic([0.0, 1.0, 0.0, 1.0], [1, 1, 1, 1]).tolist() == [0.0, 0.5, 0.5, 1.0]
 
 
-def test_targets_share_out_what_is_above_the_limit():
-    assert target_words([10, 100, 100], [5, 2, 1], 1.5, 2) == pytest.approx([20, 2 / 3 * 295, 1 / 3 * 295])
-    assert target_words([0, 0], [1, 1], 1.5, 2) == [0, 0] and target_words([], [], 1.5, 2) == []
+def plain_targets(sizes, weights, share, most):
+    targets, free = [most * size for size in sizes], set(range(len(sizes)))
+    while free:
+        rest = share * sum(sizes) - sum(most * size for i, size in enumerate(sizes) if i not in free)
+        each = rest / sum(weights[i % len(weights)] for i in free)
+        full = {i for i in free if each * weights[i % len(weights)] >= most * sizes[i]}
+        if not full:
+            return [each * weights[i % len(weights)] if i in free else target for i, target in enumerate(targets)]
+        free -= full
+    return targets
+
+
+def test_targets_of_sources(spark, monkeypatch):
+    monkeypatch.setattr("tallyflow.llm.mixing.SOURCES_PER_TASK", 100)
+    rng = random.Random(8)
+    many = [int(2 ** rng.uniform(0, 30)) for _ in range(700)] + [0, 0]
+    for sizes in ([10, 100, 100], [0, 0], [], [7], many):
+        names = [f"{i:04}" for i in range(len(sizes))]
+        if len(sizes) > 2:
+            names[-1], names[-2] = None, "\U0001f600"
+        rows = list(zip(names, sizes))
+        rng.shuffle(rows)
+        sources = spark.createDataFrame(rows, "name string, source_size bigint")
+        found = sorted(source_targets(sources, [5, 2, 1], 1.5, 2).collect(), key=lambda r: r.place)
+        assert [(r.place, r.name) for r in found] == list(enumerate(names))
+        assert [r.target for r in found] == pytest.approx(plain_targets(sizes, [5, 2, 1], 1.5, 2))
 
 
 def test_mix_meets_its_targets_and_repeats(spark):
