@@ -112,7 +112,8 @@ def _settled(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = stored(marked.withColumn("whole", F.coalesce("whole", F.lit(False))), "settled-ranges")
     whole, left = marked.where("whole"), marked.where("not whole")
     kinds = whole.groupBy("core", "span").agg(F.max("row").alias("row"), F.max_by("first", "row").alias("first"))
-    models = kinds.join(left.select("core").distinct(), "core", "left_semi")
+    # A common core may lie in very many different spans.
+    models = salted_join(kinds, left.select("core").distinct(), "core", hot, "left_semi", spread_by=F.xxhash64("span"))
     return whole.select("row", "first"), left.select("row", "first").unionByName(models.select("row", "first"))
 
 
