@@ -45,20 +45,33 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive active hours per visitor address, the hour taken
     from the name of the file that a line lies in.
 
-    Only the distinct hours of an address pass through a window, at most 24 a
-    day however many lines it wrote."""
+    A page counts in the hour in which a session first shows it, which is where
+    the address last saw it before the session began. Sessions are therefore
+    found from counts per hour and hour last seen: however many lines an address
+    wrote or pages it saw, it brings no more rows to its task than there are such
+    pairs of hours. The log is read once and joined to nothing."""
     visits = with_columns_once(read_visits(spark, data_dir, keep=("path", "ip", "page")), {"name": file_name("path")},
                                keep=("ip", "page"))
     day, hour, accepted = day_hour_from_name("name")
-    per_page = visits.where(accepted).groupBy("ip", F.concat(day, hour).alias("hour"), "page").agg(
-        F.count(F.lit(1)).alias("lines"))
-    clock = F.date_diff(compact_date(F.substring("hour", 1, 8)), F.lit("1970-01-01").cast("date")) * 24 + F.substring(
-        "hour", 9, 2).cast("int")
+    clock = F.unix_date(compact_date(day)) * 24 + hour.cast("int")
+    per_page = visits.where(accepted).groupBy("ip", "page", clock.alias("hour")).agg(F.count(F.lit(1)).alias("lines"))
+    last_seen = F.lag("hour").over(Window.partitionBy("ip", "page").orderBy("hour"))
+    per_hour = per_page.withColumn("last_seen", last_seen).groupBy("ip", "hour", "last_seen").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("pages"))
     by_hour = Window.partitionBy("ip").orderBy("hour")
-    active = per_page.select("ip", "hour").distinct().withColumn("session", clock - F.row_number().over(by_hour))
-    return per_page.join(active, ["ip", "hour"]).groupBy("ip", "session").agg(
-        F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"), F.count_distinct("hour").alias("hours"),
-        F.sum("lines").alias("lines"), F.count_distinct("page").alias("pages")).drop("session")
+    # An hour may have several rows: its first one marks a start, the running maximum takes in all of them.
+    start = F.when(F.coalesce(F.col("hour") - F.lag("hour").over(by_hour) > 1, F.lit(True)), F.col("hour"))
+    sessions = per_hour.withColumn("start", start).withColumn("first", F.max("start").over(by_hour)).groupBy("ip", "first").agg(
+        F.max("hour").alias("last"), F.sum("lines").alias("lines"),
+        F.sum(F.when(F.coalesce(F.col("last_seen") < F.col("first"), F.lit(True)), F.col("pages"))).alias("pages"))
+    return sessions.select("ip", _hour_text("first").alias("first_hour"), _hour_text("last").alias("last_hour"),
+                           (F.col("last") - F.col("first") + 1).cast("bigint").alias("hours"), "lines", "pages")
+
+
+def _hour_text(clock: str) -> Column:
+    """yyyyMMddHH of a number of hours since 1970."""
+    day = F.date_from_unix_date(F.floor(F.col(clock) / 24).cast("int")).cast("string")
+    return F.concat(F.translate(day, "-", ""), F.lpad(F.pmod(clock, F.lit(24)).cast("string"), 2, "0"))
 
 
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:

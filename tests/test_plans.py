@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyflow.plans import cells, employees, people, terms, visitors, words
+from tallyflow.plans import cells, employees, log_reports, people, terms, visitors, words
 
 
 def executed_plan(df) -> str:
@@ -50,6 +50,12 @@ def test_word_count_combines_before_the_shuffle(spark, sf0001):
     assert "partial_count" in plan
 
 
+def test_sessions_shuffle_counts_from_one_scan(spark, sf0001):
+    plan = executed_plan(log_reports.visitor_sessions(spark, sf0001))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan and "Expand" not in plan
+
+
 def test_terms_are_salted_however_few_are_hot(spark, sf001):
     for rows_per_task in (100, 1_000_000):
         plan = executed_plan(terms.term_score_owner_left_join(spark, sf001, rows_per_task=rows_per_task))

@@ -43,6 +43,17 @@ def test_typed_load_sets_misfits_aside(spark, tmp_path):
     assert rejected == {lines[1]: "day", lines[2]: "n", lines[3]: "day", lines[4]: "n", lines[5]: "day"}
 
 
+def test_sessions_count_each_page_once(spark, tmp_path):
+    # Log lines made up for the test: pages seen again within a session, across midnight and after a break.
+    seen = [("2024022822", "a"), ("2024022823", "b"), ("2024022900", "a"), ("2024022900", "a"), ("2024022900", "c"),
+            ("2024022902", "a"), ("2024022902", "d"), ("1969123123", "a"), ("1970010100", "a")]
+    spark.createDataFrame([(f"logs/{hour}_x.log", f"10.0.0.1\t2024-02-28\t{page}\tx") for hour, page in seen],
+                          "path string, value string").write.parquet(f"{tmp_path}/visit_lines.parquet")
+    sessions = log_reports.visitor_sessions(spark, str(tmp_path))
+    assert sorted(tuple(r)[1:] for r in sessions.collect()) == [
+        ("1969123123", "1970010100", 2, 2, 1), ("2024022822", "2024022900", 3, 5, 3), ("2024022902", "2024022902", 1, 2, 2)]
+
+
 def test_stored_sketches_tell_visitors(spark, sf001, tmp_path):
     path = f"{tmp_path}/sketches"
     told = {(r["date"], r["page"]): r["uv_estimate"] for r in log_reports.visit_page_sketches(spark, sf001, path).collect()}
