distinct_visit_lines: look for repeats in tasks of bounded size

Symptom: On large logs both steps that look for repeats spill to disk while they read their input.
Evidence: Most lines are distinct, so the partial aggregates keep nearly every line of a file split in memory and save little shuffle. At 7.6 million lines the largest task holds 117 MB, growing with the split; nothing spills yet at that size.
Fix: Read the log in tasks of about 500,000 lines, and deal values out before comparing them, in a number of tasks that follows from the line count. Counts and the written table are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 847 -> 551 s, shuffle 3.32 -> 3.32 GB, spill 1.21 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 839 -> 436 MB; at 6 GB of input CPU 3535 -> 2526 s, shuffle 20.01 -> 20.11 GB, spill 8.87 -> 0.00 GB, read 11.28 -> 11.31 GB, longest task 47 -> 65 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 646 -> 591 s, shuffle 3.32 -> 3.32 GB, spill 1.21 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 839 -> 436 MB.

@@ -10,6 +10,7 @@ large share of all lines costs one row per key per task.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -28,7 +29,7 @@ from tallyflow.operators.grouping import group_total_with_items
 from tallyflow.operators.joins import broadcast_if_small
 from tallyflow.operators.projection import with_columns_once
 from tallyflow.operators.ranking import row_number_by_group, top_n_per_group
-from tallyflow.session import ensure_checkpoint_dir, new_run_dir
+from tallyflow.session import ensure_checkpoint_dir, new_run_dir, session_conf
 from tallyflow.sources.tables import read_table
 from tallyflow.sources.visits import (
     parse_visit_lines,
@@ -349,19 +350,29 @@ def page_rank_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("date", "page", "uv", "rank", prev_rank.cast("int").alias("prev_rank"))
 
 
-def distinct_visit_lines(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def distinct_visit_lines(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, lines_per_task: int = 500_000
+) -> DataFrame:
     """Total lines against distinct (path, value) lines and distinct values.
 
     The de-duplicated lines are written as a Parquet table (``table_dir``, or
     a new folder in the shared working folder); the distinct counts are read
     from it. The total is a row count of the input, which Parquet answers
     from file footers, so it stays exact even if tasks are re-run.
+
+    Most lines are distinct, so a task that looks for repeats keeps nearly all
+    lines it reads in memory. The log is therefore read in tasks of about
+    ``lines_per_task`` lines where its files can be split so finely. Values
+    are compared only after they are dealt out; by then a line is at most once
+    in each file, so a common one stays small.
     """
     lines = read_table(spark, data_dir, "visit_lines")
     target = table_dir or new_run_dir(spark, "distinct-visit-lines")
-    lines.dropDuplicates(["path", "value"]).write.mode("errorifexists").parquet(target)
     total = lines.count()
-    deduplicated = spark.read.parquet(target)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / lines_per_task))
+    with session_conf(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+        lines.dropDuplicates(["path", "value"]).write.mode("errorifexists").parquet(target)
+    deduplicated = spark.read.parquet(target).repartition(tasks, "value")
     return deduplicated.agg(
         F.lit(total).cast("bigint").alias("total_lines"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -50,6 +50,23 @@ def test_word_count_combines_before_the_shuffle(spark, sf0001):
     assert "partial_count" in plan
 
 
+def test_distinct_lines_are_compared_in_bounded_tasks(spark, tmp_path):
+    # Log lines made up for the test: repeats within and across files, an empty line and missing fields.
+    rows = [(f"logs/{i % 5}", f"line {i % 30}") for i in range(80)] + [("logs/0", ""), ("logs/0", ""), (None, "line 1"), ("logs/1", None)]
+    lines = spark.createDataFrame(rows, "path string, value string")
+    lines.repartition(12).write.parquet(f"{tmp_path}/visit_lines.parquet")
+    spark.sparkContext.setJobGroup("distinct-lines", "distinct lines")
+    counts = visitors.distinct_visit_lines(spark, str(tmp_path), lines_per_task=7)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("distinct-lines") for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) == 12
+    plan = executed_plan(counts)
+    assert "12), REPARTITION_BY_NUM" in plan
+    assert "Aggregate" not in plan[plan.index("REPARTITION_BY_NUM"):]
+    assert [tuple(r) for r in counts.collect()] == [(84, 33, 31)]
+
+
 def test_sessions_shuffle_counts_from_one_scan(spark, sf0001):
     plan = executed_plan(log_reports.visitor_sessions(spark, sf0001))
     assert plan.count("FileScan parquet") == 1
