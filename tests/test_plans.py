@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyflow.plans import cells, employees, log_reports, people, terms, visitors, words
+from tallyflow.plans import cells, employees, ingest, log_reports, people, terms, visitors, words
 
 
 def executed_plan(df) -> str:
@@ -67,6 +67,19 @@ def test_distinct_lines_are_compared_in_bounded_tasks(spark, tmp_path):
     assert [tuple(r) for r in counts.collect()] == [(84, 33, 31)]
 
 
+def test_log_file_names_are_taken_from_paths_once(spark, tmp_path):
+    # Log lines made up for the test: a repeated line, names without a real hour, no path and no text.
+    rows = [("logs/2024030100_a.log", "x"), ("logs/2024030100_a.log", "x"), ("2024022923_b.log", None), ("logs/2024030124_a.log", "x"),
+            ("logs/2024023000_a.log", "x"), ("logs/2024030100_a.log/", "x"), ("", "x"), (None, "x")]
+    spark.createDataFrame(rows, "path string, value string").write.parquet(f"{tmp_path}/lines")
+    named = ingest.named_lines(spark.read.parquet(f"{tmp_path}/lines"))
+    accepted = named.where("accepted")
+    assert executed_plan(accepted).count("substring_index") == 1
+    assert "ReadSchema: struct<path:string>" in executed_plan(named.where("NOT accepted").select("path"))
+    assert sorted(map(str, accepted.select("value", "date", "hour").collect())) == [
+        "Row(value='x', date='20240301', hour='00')"] * 2 + ["Row(value=None, date='20240229', hour='23')"]
+
+
 def test_sessions_shuffle_counts_from_one_scan(spark, sf0001):
     plan = executed_plan(log_reports.visitor_sessions(spark, sf0001))
     assert plan.count("FileScan parquet") == 1
